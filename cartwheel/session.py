@@ -2,7 +2,8 @@
 
 Jobs that must cut lineage or keep stream progress write under the shared
 folder named by ``spark.checkpoint.dir``, which every executor can reach. It is
-read from the session; nothing here falls back to a machine-local folder.
+read from the session. Only in local mode, where every task runs on one
+machine, is a local folder created when the setting is absent.
 """
 
 from __future__ import annotations
