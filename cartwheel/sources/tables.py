@@ -59,7 +59,6 @@ def click_csv_scan(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("multiLine", True)
         .option("encoding", "UTF-8")
-        .option("nullValue", None)
         .option("emptyValue", "")
         .csv(path)
     )
@@ -138,3 +137,37 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("encoding", "UTF-8")
         .csv(path)
     )
+
+
+def round_trip_counts(table_name: str, written: DataFrame, read_back: DataFrame) -> DataFrame:
+    """(table_name, rows_written, rows_read, rows_equal) for a table written and read back.
+
+    rows_equal counts read rows matching a written row cell for cell, with
+    multiplicity; empty text and null count as equal. Both sides are first
+    counted per distinct row, so repeated rows cost one row each in the join.
+    """
+    cols = written.columns
+
+    def per_row(df: DataFrame, name: str) -> DataFrame:
+        cells = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(f"c{i}")
+                 for i, c in enumerate(cols)]
+        return df.select(*cells).groupBy(*[f"c{i}" for i in range(len(cols))]).agg(
+            F.count(F.lit(1)).alias(name)
+        )
+
+    keys = [f"c{i}" for i in range(len(cols))]
+    matched = per_row(written, "w").join(per_row(read_back, "r"), keys)
+    equal = matched.agg(F.coalesce(F.sum(F.least("w", "r")), F.lit(0)).alias("rows_equal"))
+    n_written = written.agg(F.count(F.lit(1)).alias("rows_written"))
+    n_read = read_back.agg(F.count(F.lit(1)).alias("rows_read"))
+    return (
+        n_written.unionByName(n_read, allowMissingColumns=True)
+        .unionByName(equal, allowMissingColumns=True)
+        .agg(
+            F.max("rows_written").alias("rows_written"),
+            F.max("rows_read").alias("rows_read"),
+            F.max("rows_equal").alias("rows_equal"),
+        )
+        .select(F.lit(table_name).alias("table_name"), "rows_written", "rows_read",
+                "rows_equal")
+    )
