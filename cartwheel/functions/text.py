@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _col(c) -> Column:
@@ -28,7 +29,7 @@ def upper_trim(c) -> Column:
     return F.upper(strip(c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC form, one Arrow batch at a time (Spark has no built-in for it)."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
