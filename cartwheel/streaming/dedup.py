@@ -1,12 +1,19 @@
 """Drop repeated deliveries of the same click event from the topic stream.
 
 The key is the payload's ``event_id`` when it is text, else the value bytes in
-hex. Seen keys are kept in checkpointed streaming state for ``horizon`` of
-broker time after their first copy (``dropDuplicatesWithinWatermark``), so
-state stays bounded while copies arriving within the horizon are dropped, and
-a restart neither forgets nor re-emits a key. The horizon must also cover how
-far broker timestamps run behind each other across partitions: a message older
-than the watermark is treated as late.
+hex. Seen keys live in checkpointed streaming state, so a restart neither
+forgets nor re-emits a key.
+
+Two modes:
+
+* exact (default, ``horizon=None``): every key seen is remembered, so the
+  result holds one row per key whatever the arrival order. State grows with
+  the number of distinct keys; use the RocksDB state store for large topics.
+* bounded (``horizon="1 hour"`` etc.): keys are kept for ``horizon`` of broker
+  time after their first copy (``dropDuplicatesWithinWatermark``). State stays
+  bounded, but a message whose timestamp is more than ``horizon`` behind the
+  newest one seen counts as late and is dropped, so the horizon must cover the
+  copy spread and how far partitions run behind each other.
 """
 
 from __future__ import annotations
@@ -25,11 +32,11 @@ def dedup_key() -> Column:
     return F.coalesce(event_id, F.lower(F.hex("value")))
 
 
-def deduplicated(envelopes: DataFrame, horizon: str = "3 days") -> DataFrame:
+def deduplicated(envelopes: DataFrame, horizon: str | None = None) -> DataFrame:
     """Envelopes reduced to one message per dedup key (stream or batch)."""
     keyed = envelopes.select(dedup_key().alias("dedup_key"), "value", "partition", "offset",
                              "timestamp")
-    if envelopes.isStreaming:
+    if envelopes.isStreaming and horizon:
         keyed = keyed.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(
             ["dedup_key"]
         )
@@ -39,7 +46,7 @@ def deduplicated(envelopes: DataFrame, horizon: str = "3 days") -> DataFrame:
 
 
 def start_dedup(spark: SparkSession, topic: Topic, output_path: str, checkpoint_path: str,
-                horizon: str = "3 days", trigger: str | None = None) -> StreamingQuery:
+                horizon: str | None = None, trigger: str | None = None) -> StreamingQuery:
     """Start the dedup stream, appending first copies to a Parquet folder."""
     stream = deduplicated(read_topic_stream(spark, topic), horizon)
     writer = (
