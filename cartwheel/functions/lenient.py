@@ -21,9 +21,8 @@ INTEGER_TEXT = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # Numeric payload values for scoring: decimal text as above, or inf, infinity
-# or nan in any case, each with an optional sign.
-INFINITY_TEXT = r"(?i)^\s*[+-]?(inf|infinity)\s*$"
-NAN_TEXT = r"(?i)^\s*[+-]?nan\s*$"
+# or nan in any case, each with an optional sign (group 1) before the body (group 2).
+NUMBER_TEXT = r"(?i)^\s*([+-]?)((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)\s*$"
 
 
 def _col(c) -> Column:
@@ -31,17 +30,17 @@ def _col(c) -> Column:
 
 
 def lenient_long(c) -> Column:
-    """Read integer text as bigint; anything else, or overflow, gives null."""
-    c = _col(c)
-    digits = F.regexp_extract(c, INTEGER_TEXT, 1)
-    return F.when(c.rlike(INTEGER_TEXT), digits.try_cast("bigint"))
+    """Read integer text as bigint; anything else, or overflow, gives null.
+
+    A non-matching text extracts as '' and '' casts to null, so one pattern
+    evaluation per value suffices.
+    """
+    return F.regexp_extract(_col(c), INTEGER_TEXT, 1).try_cast("bigint")
 
 
 def lenient_int(c) -> Column:
     """Read integer text as a 32-bit int; out of range gives null."""
-    c = _col(c)
-    digits = F.regexp_extract(c, INTEGER_TEXT, 1)
-    return F.when(c.rlike(INTEGER_TEXT), digits.try_cast("int"))
+    return F.regexp_extract(_col(c), INTEGER_TEXT, 1).try_cast("int")
 
 
 def lenient_decimal(c) -> Column:
@@ -57,10 +56,12 @@ def lenient_number(c) -> Column:
     null. Signed infinities keep their sign; any nan gives NaN.
     """
     c = _col(c)
-    negative = F.regexp_replace(c, r"^\s+", "").startswith("-")
+    body = F.lower(F.regexp_extract(c, NUMBER_TEXT, 2))
+    sign = F.regexp_extract(c, NUMBER_TEXT, 1)
     return (
-        F.when(c.rlike(NAN_TEXT), F.lit(float("nan")))
-        .when(c.rlike(INFINITY_TEXT),
-              F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .when(c.rlike(DECIMAL_TEXT), F.regexp_replace(c, r"^\s+|\s+$", "").try_cast("double"))
+        F.when(body == "", F.lit(None).cast("double"))
+        .when(body == "nan", F.lit(float("nan")))
+        .when(body.startswith("inf"),
+              F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+        .otherwise(F.concat(sign, body).try_cast("double"))
     )

@@ -126,14 +126,24 @@ def cart_abandonment(click_stream: DataFrame) -> DataFrame:
 
 
 def search_keyword_counts(click_stream: DataFrame) -> DataFrame:
-    """Normalised search phrases with search and distinct session counts."""
+    """Normalised search phrases with search and distinct session counts.
+
+    Searches are first counted per (raw phrase, session), map-side; the
+    Unicode normalisation then runs once per distinct raw phrase (a small
+    table), and the two are joined back before the final count.
+    """
     searches = click_events(click_stream, metadata=True).filter(_is("SEARCH"))
-    phrase = normalise_phrase(metadata_text(metadata_variant("event_metadata"), "search_keywords"))
-    keyed = searches.select("session_id", phrase.alias("keyword")).filter(
-        F.col("keyword").isNotNull() & (F.col("keyword") != "")
-    )
+    raw = metadata_text(metadata_variant("event_metadata"), "search_keywords")
+    pairs = (
+        searches.select("session_id", raw.alias("raw"))
+        .filter(F.col("raw").isNotNull())
+        .groupBy("raw", "session_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    phrases = pairs.select("raw").distinct().withColumn("keyword", normalise_phrase("raw"))
+    keyed = pairs.join(phrases, "raw").filter(F.col("keyword") != "")
     return keyed.groupBy("keyword").agg(
-        F.count(F.lit(1)).alias("searches"), F.count_distinct("session_id").alias("sessions")
+        F.sum("n").alias("searches"), F.count_distinct("session_id").alias("sessions")
     )
 
 

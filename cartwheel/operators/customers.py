@@ -11,6 +11,7 @@ from cartwheel.functions.text import strip, upper_trim
 from cartwheel.functions.times import parse_instant, utc_month
 from cartwheel.operators.baskets import distinct_rows
 from cartwheel.operators.revenue import booking_totals
+from cartwheel.session import materialize
 
 AS_OF = "2025-06-01T00:00:00Z"
 
@@ -65,9 +66,10 @@ def customer_segments(transactions: DataFrame, k: int = 4, seed: int = 7,
     each centre is the mean of its members and each customer sits with its
     nearest centre. Segments are numbered by ascending monetary centre.
     """
-    rfm = customer_rfm(transactions, as_of)
+    rfm = materialize(customer_rfm(transactions, as_of))
     scaled, feature_cols = _standardised(rfm)
-    points = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(scaled)
+    points = materialize(
+        VectorAssembler(inputCols=feature_cols, outputCol="features").transform(scaled))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                    predictionCol="cluster", initMode="k-means||").fit(points)
     centres = model.clusterCenters()

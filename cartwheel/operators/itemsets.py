@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.baskets import basket_product_ids, parse_basket
 from cartwheel.operators.baskets import BASKET_COLUMN, distinct_rows
+from cartwheel.session import materialize
 
 
 def basket_items(transactions: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def frequent_itemsets_of(baskets: DataFrame, threshold: int) -> DataFrame:
 
 def frequent_itemsets(transactions: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Itemsets of 1 to 3 products in at least max(2, ceil(min_support * N)) baskets."""
-    baskets = basket_items(transactions)
+    baskets = materialize(basket_items(transactions))
     n = baskets.count()
     return frequent_itemsets_of(baskets, support_threshold(n, min_support))
 
@@ -150,7 +151,7 @@ def rules_of(itemsets: DataFrame, n_baskets: int, min_confidence: float) -> Data
 def association_rules(transactions: DataFrame, min_support: float = 0.001,
                       min_confidence: float = 0.1) -> DataFrame:
     """Rules 'baskets with A also hold c' with support count, confidence and lift."""
-    baskets = basket_items(transactions)
+    baskets = materialize(basket_items(transactions))
     n = baskets.count()
-    itemsets = frequent_itemsets_of(baskets, support_threshold(n, min_support))
+    itemsets = materialize(frequent_itemsets_of(baskets, support_threshold(n, min_support)))
     return rules_of(itemsets, n, min_confidence)

@@ -21,6 +21,7 @@ from cartwheel.functions.times import parse_instant
 from cartwheel.operators.clicks import click_events
 from cartwheel.operators.messages import parse_messages
 from cartwheel.operators.revenue import daily_revenue
+from cartwheel.session import materialize
 
 # ---------------------------------------------------------------- forecast
 
@@ -86,7 +87,8 @@ def forecast_days(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
 
 def sales_forecast_daily(transactions: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Daily revenue forecast for the coming ``horizon_days`` from past bookings."""
-    return forecast_days(daily_revenue(transactions).select("day", "revenue"), horizon_days)
+    daily = materialize(daily_revenue(transactions).select("day", "revenue"))
+    return forecast_days(daily, horizon_days)
 
 
 # ---------------------------------------------------------------- propensity
@@ -158,5 +160,5 @@ def score_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:
 
 def purchase_propensity(click_stream: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Train on click-log sessions, then score the sessions seen on the topic."""
-    model = fit_propensity(click_session_features(click_stream))
+    model = fit_propensity(materialize(click_session_features(click_stream)))
     return score_sessions(model, message_session_features(envelopes))

@@ -6,67 +6,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import clicks
 from cartwheel.operators.revenue import booking_lines, booking_totals
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_fact, read_table
 
 
 def distinct_click_events(spark: SparkSession, folder: str) -> DataFrame:
     """The click log with repeated deliveries removed."""
-    return clicks.distinct_click_events(read_table(spark, folder, "click_stream"))
+    return clicks.distinct_click_events(read_fact(spark, folder, "click_stream"))
 
 
 def event_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events per UTC hour and event name."""
-    return clicks.event_counts_hourly(read_table(spark, folder, "click_stream"))
+    return clicks.event_counts_hourly(read_fact(spark, folder, "click_stream"))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per browsing session."""
-    return clicks.session_summary(read_table(spark, folder, "click_stream"))
+    return clicks.session_summary(read_fact(spark, folder, "click_stream"))
 
 
 def conversion_funnel_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per traffic source that viewed, carted and booked."""
-    return clicks.conversion_funnel_by_source(read_table(spark, folder, "click_stream"))
+    return clicks.conversion_funnel_by_source(read_fact(spark, folder, "click_stream"))
 
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that added to cart but never booked."""
-    return clicks.cart_abandonment(read_table(spark, folder, "click_stream"))
+    return clicks.cart_abandonment(read_fact(spark, folder, "click_stream"))
 
 
 def search_keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised search phrases with search and session counts."""
-    return clicks.search_keyword_counts(read_table(spark, folder, "click_stream"))
+    return clicks.search_keyword_counts(read_fact(spark, folder, "click_stream"))
 
 
 def event_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of one event name directly following another within a session."""
-    return clicks.event_transition_counts(read_table(spark, folder, "click_stream"))
+    return clicks.event_transition_counts(read_fact(spark, folder, "click_stream"))
 
 
 def approx_distinct_sessions_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct sessions per UTC day."""
-    return clicks.approx_distinct_sessions_daily(read_table(spark, folder, "click_stream"))
+    return clicks.approx_distinct_sessions_daily(read_fact(spark, folder, "click_stream"))
 
 
 def session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of session duration."""
-    return clicks.session_duration_quantiles(read_table(spark, folder, "click_stream"))
+    return clicks.session_duration_quantiles(read_fact(spark, folder, "click_stream"))
 
 
 def crawler_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions with more than 100 distinct events."""
-    return clicks.crawler_sessions(read_table(spark, folder, "click_stream"))
+    return clicks.crawler_sessions(read_fact(spark, folder, "click_stream"))
 
 
 def product_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: detail views, cart adds and units sold."""
-    click_stream = read_table(spark, folder, "click_stream")
-    lines = booking_lines(read_table(spark, folder, "transactions"))
+    click_stream = read_fact(spark, folder, "click_stream")
+    lines = booking_lines(read_fact(spark, folder, "transactions"))
     return clicks.product_funnel(click_stream, lines)
 
 
 def traffic_source_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings and revenue per traffic source of the booking's session."""
-    bookings = booking_totals(read_table(spark, folder, "transactions"), ("session_id",))
-    return clicks.traffic_source_revenue(bookings, read_table(spark, folder, "click_stream"))
+    bookings = booking_totals(read_fact(spark, folder, "transactions"), ("session_id",))
+    return clicks.traffic_source_revenue(bookings, read_fact(spark, folder, "click_stream"))

@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import customers
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_fact, read_table
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary value per customer as of 2025-06-01."""
-    return customers.customer_rfm(read_table(spark, folder, "transactions"))
+    return customers.customer_rfm(read_fact(spark, folder, "transactions"))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Four k-means segments over standardised RFM features."""
-    return customers.customer_segments(read_table(spark, folder, "transactions"))
+    return customers.customer_segments(read_fact(spark, folder, "transactions"))
 
 
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Ordering shoppers per sign-up cohort and order month."""
     return customers.signup_cohort_retention(
-        read_table(spark, folder, "shoppers"), read_table(spark, folder, "transactions")
+        read_table(spark, folder, "shoppers"), read_fact(spark, folder, "transactions")
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import messages
+from cartwheel.sources.tables import spread
 from cartwheel.sources.topics import Topic, read_topic
 
 TOPIC_NAME = "shop.clickstream.v1"
@@ -16,7 +17,7 @@ def folder_topic(folder: str, table: str = "topic_messages") -> Topic:
 
 
 def _envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_topic(spark, folder_topic(folder))
+    return spread(read_topic(spark, folder_topic(folder)))
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import baskets, catalogue, revenue
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_fact, read_table
+
+
+FACT_TABLES = ("transactions",)
 
 
 def _tables(spark: SparkSession, folder: str, *names: str):
-    return [read_table(spark, folder, n) for n in names]
+    return [read_fact(spark, folder, n) if n in FACT_TABLES else read_table(spark, folder, n)
+            for n in names]
 
 
 def top_categories(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:

@@ -54,3 +54,15 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder path under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several later jobs (a count and
+    then joins, or the iterations of a model fit), so the raw input is read
+    and parsed once, and a lost executor recovers from the checkpoint instead
+    of recomputing from the source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -171,3 +171,24 @@ def round_trip_counts(table_name: str, written: DataFrame, read_back: DataFrame)
         .select(F.lit(table_name).alias("table_name"), "rows_written", "rows_read",
                 "rows_equal")
     )
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than the cluster has cores.
+
+    Large inputs already arrive in many splits and are returned unchanged, so
+    no shuffle is added; a small or unsplittable file is round-robin
+    repartitioned so that per-row parsing runs on every core. Streams are
+    returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_fact(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read a fact table (baskets, clicks, messages) spread over the cluster's cores."""
+    return spread(read_table(spark, folder, name, fmt))
