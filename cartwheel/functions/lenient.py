@@ -53,15 +53,16 @@ def lenient_number(c) -> Column:
     """Read decimal text, or inf/infinity/nan with optional sign, as double.
 
     Values such as '1d', '1_000', '0x1p3', nested JSON, booleans and nulls give
-    null. Signed infinities keep their sign; any nan gives NaN.
+    null. Signed infinities keep their sign; any nan gives NaN. One pattern
+    match per value: text that matches is a valid Java number as it stands.
     """
     c = _col(c)
     body = F.lower(F.regexp_extract(c, NUMBER_TEXT, 2))
-    sign = F.regexp_extract(c, NUMBER_TEXT, 1)
     return (
         F.when(body == "", F.lit(None).cast("double"))
         .when(body == "nan", F.lit(float("nan")))
         .when(body.startswith("inf"),
-              F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(F.concat(sign, body).try_cast("double"))
+              F.when(F.ltrim(c).startswith("-"), F.lit(float("-inf")))
+              .otherwise(F.lit(float("inf"))))
+        .otherwise(c.try_cast("double"))
     )

@@ -49,24 +49,34 @@ def payload_event_time(payload, key: str = "ts") -> Column:
 
 
 def last_entries(payload) -> Column:
-    """Map entries with only the last occurrence of each repeated key kept."""
-    entries = F.map_entries(_col(payload))
-    return F.filter(
+    """Map entries with only the last occurrence of each repeated key kept.
+
+    Payloads without a repeated key (nearly all) skip the pairwise scan.
+    """
+    m = _col(payload)
+    entries = F.map_entries(m)
+    deduped = F.filter(
         entries,
         lambda e, i: ~F.exists(
             F.slice(entries, i + 2, F.size(entries) - i - 1),
             lambda later: later["key"] == e["key"],
         ),
     )
+    repeated = F.size(F.array_distinct(F.map_keys(m))) < F.size(entries)
+    return F.when(repeated, deduped).otherwise(entries)
 
 
-def _numeric_values(payload, exclude_keys) -> Column:
+def _fold(payload, exclude_keys, zero, step) -> Column:
     entries = last_entries(payload)
-    if exclude_keys:
-        excluded = F.array(*[F.lit(k) for k in exclude_keys])
-        entries = F.filter(entries, lambda e: ~F.array_contains(excluded, e["key"]))
-    numbers = F.transform(entries, lambda e: lenient_number(e["value"]))
-    return F.filter(numbers, lambda v: v.isNotNull())
+    excluded = F.array(*[F.lit(k) for k in exclude_keys]) if exclude_keys else None
+
+    def add(acc, e):
+        value = lenient_number(e["value"])
+        if excluded is not None:
+            value = F.when(~F.array_contains(excluded, e["key"]), value)
+        return step(acc, value)
+
+    return F.aggregate(entries, zero, add)
 
 
 def numeric_sum(payload, exclude_keys=()) -> Column:
@@ -75,14 +85,13 @@ def numeric_sum(payload, exclude_keys=()) -> Column:
     Numbers are decimal text with optional exponent, or inf/infinity/nan in any
     case. Other values (nulls, '1d', '1_000', hex, nested objects) are skipped.
     For a repeated key only the last value counts. The sum may be NaN or
-    infinite.
+    infinite. One fold over the entries, inside the JVM.
     """
-    values = _numeric_values(payload, exclude_keys)
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    return _fold(payload, tuple(exclude_keys), F.lit(0.0),
+                 lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
 
 
 def numeric_count(payload, exclude_keys=()) -> Column:
     """Number of values ``numeric_sum`` adds; null without payload."""
-    return F.when(
-        _col(payload).isNotNull(), F.size(_numeric_values(payload, exclude_keys)).cast("int")
-    )
+    return _fold(payload, tuple(exclude_keys), F.lit(0),
+                 lambda acc, v: acc + F.when(v.isNotNull(), F.lit(1)).otherwise(F.lit(0)))

@@ -11,9 +11,10 @@ from cartwheel.sources.topics import Topic, read_topic
 TOPIC_NAME = "shop.clickstream.v1"
 
 
-def folder_topic(folder: str, table: str = "topic_messages") -> Topic:
+def folder_topic(folder: str, table: str = "topic_messages",
+                 min_partitions: int | None = None) -> Topic:
     """The click topic stored as ``<folder>/<table>.parquet`` envelopes."""
-    return Topic(TOPIC_NAME, path=folder, glob=f"{table}.parquet")
+    return Topic(TOPIC_NAME, path=folder, glob=f"{table}.parquet", min_partitions=min_partitions)
 
 
 def _envelopes(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,10 +18,15 @@ from cartwheel.streaming import dedup, revenue, scoring, tail, windows
 LOG_VIEW = ("value", "timestamp", "event_time", "prediction")
 
 
+def _topic(spark: SparkSession, folder: str):
+    """The stored topic, read with at least one task per core per micro-batch."""
+    return folder_topic(folder, min_partitions=spark.sparkContext.defaultParallelism)
+
+
 def _scored(spark: SparkSession, folder: str, scorer, name: str) -> DataFrame:
     work = work_folder(spark, name)
     query = scoring.start_scoring(
-        spark, folder_topic(folder), f"{work}/log", f"{work}/checkpoint", scorer,
+        spark, _topic(spark, folder), f"{work}/log", f"{work}/checkpoint", scorer,
         trigger="available_now",
     )
     scoring.run_until_caught_up(query)
@@ -46,7 +51,7 @@ def score_clickstream_custom(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One message per click event (payload event_id, else value bytes) over the topic."""
     work = work_folder(spark, "stream-dedup")
-    query = dedup.start_dedup(spark, folder_topic(folder), f"{work}/out", f"{work}/checkpoint",
+    query = dedup.start_dedup(spark, _topic(spark, folder), f"{work}/out", f"{work}/checkpoint",
                               trigger="available_now")
     scoring.run_until_caught_up(query)
     return spark.read.parquet(f"{work}/out")
@@ -55,7 +60,7 @@ def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
 def windowed_event_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per hourly event-time window and event name, late messages included."""
     work = work_folder(spark, "window-counts")
-    query = windows.start_window_counts(spark, folder_topic(folder), f"{work}/out",
+    query = windows.start_window_counts(spark, _topic(spark, folder), f"{work}/out",
                                         f"{work}/checkpoint", trigger="available_now")
     scoring.run_until_caught_up(query)
     return windows.current_window_counts(spark, f"{work}/out")
@@ -65,7 +70,7 @@ def topic_tail(spark: SparkSession, folder: str, starting: str = "earliest",
                cap: int = 0) -> DataFrame:
     """Follow the topic from the start, deliver what is there, stop, and read it back."""
     work = work_folder(spark, "topic-tail")
-    follower = tail.TopicTail(spark, folder_topic(folder), f"{work}/out", f"{work}/checkpoint",
+    follower = tail.TopicTail(spark, _topic(spark, folder), f"{work}/out", f"{work}/checkpoint",
                               starting=starting, cap=cap).start()
     try:
         follower.catch_up()

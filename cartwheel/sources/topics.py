@@ -11,6 +11,10 @@ timestamp timestamp, timestampType int``.
   folder (optionally filtered by file name with ``glob``). A stream over it
   picks up new files as they are written; publishing appends files with dense
   per-partition offsets after the ones already there.
+
+``min_partitions`` asks for at least that many tasks per micro-batch: Kafka
+splits its partitions' offset ranges (no shuffle); a folder stream, whose
+splits are whole Parquet row groups, is round-robin repartitioned.
 """
 
 from __future__ import annotations
@@ -52,6 +56,7 @@ class Topic:
     path: str | None = None
     glob: str | None = None
     partitions: int = 3
+    min_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
     @property
@@ -61,6 +66,8 @@ class Topic:
 
 def _kafka_options(topic: Topic) -> dict:
     opts = {"kafka.bootstrap.servers": topic.bootstrap_servers, "subscribe": topic.name}
+    if topic.min_partitions:
+        opts["minPartitions"] = str(topic.min_partitions)
     opts.update(topic.options)
     return opts
 
@@ -118,6 +125,8 @@ def read_topic_stream(spark: SparkSession, topic: Topic, starting: str = "earlie
     stream = reader.parquet(topic.path)
     if starting == "latest":
         stream = stream.filter(_after(latest_offsets(spark, topic)))
+    if topic.min_partitions:
+        stream = stream.repartition(topic.min_partitions)
     return stream
 
 
