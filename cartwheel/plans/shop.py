@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import baskets, catalogue, revenue
-from cartwheel.sources.tables import read_fact, read_table
+from cartwheel.sources.tables import load_tables, read_fact, read_table
 
 
 FACT_TABLES = ("transactions",)
@@ -22,6 +22,13 @@ def top_categories(spark: SparkSession, folder: str, top_n: int = 10) -> DataFra
     return revenue.top_categories(product, category, transactions, top_n)
 
 
+def top_categories_from_csv(spark: SparkSession, folder: str, top_n: int = 10):
+    """Top categories over the shop's CSV exports in ``folder``; None (with a warning) if one is missing."""
+    tables = load_tables(spark, folder, ("category", "product", "transactions"))
+    return revenue.top_categories(tables["product"], tables["category"], tables["transactions"],
+                                  top_n)
+
+
 def transaction_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Priced order lines, one per basket item, other transaction columns kept."""
     (transactions,) = _tables(spark, folder, "transactions")
