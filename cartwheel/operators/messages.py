@@ -56,9 +56,29 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
 
 
 def redelivered_messages(envelopes: DataFrame) -> DataFrame:
-    """Values sent more than once (identical bytes): copies, partitions, time range."""
+    """Values sent more than once (identical bytes): copies, partitions, time range.
+
+    Messages are first grouped by a SHA-256 digest and length of their value,
+    so the shuffle carries 40 bytes per message instead of the value itself.
+    Only digests seen twice or more are looked up again, and those candidate
+    messages are grouped by their exact bytes, so a digest collision can never
+    merge two different values.
+    """
+    digest = envelopes.select(
+        F.sha2("value", 256).alias("_digest"), F.length("value").alias("_len")
+    )
+    repeated = (
+        digest.groupBy("_digest", "_len")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2)
+        .select("_digest", "_len")
+    )
+    candidates = envelopes.select(
+        "value", "partition", "timestamp", F.sha2("value", 256).alias("_digest"),
+        F.length("value").alias("_len"),
+    ).join(repeated, ["_digest", "_len"], "left_semi")
     return (
-        envelopes.groupBy("value")
+        candidates.groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("partition").alias("partitions"),

@@ -22,6 +22,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Instants are shown in UTC; reading them never depends on this setting.
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state (dedup keys, window counts) on local disk with changelog
+    # checkpoints, so large state neither fills executor memory nor is copied
+    # whole at each commit.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
