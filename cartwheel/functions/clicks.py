@@ -37,3 +37,11 @@ def metadata_text(v, key: str) -> Column:
     """The metadata's ``key`` when it is a JSON string; null otherwise."""
     v = _col(v)
     return F.when(_field_type(v, key) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
+
+
+def metadata_number(v, key: str) -> Column:
+    """The metadata's ``key`` as a double when it is a JSON number; null otherwise."""
+    v = _col(v)
+    kind = _field_type(v, key)
+    numeric = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+    return F.when(numeric, F.try_variant_get(v, f"$.{key}", "double"))

@@ -14,7 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.clicks import metadata_product_id, metadata_text, metadata_variant
+from cartwheel.functions.clicks import (
+    metadata_number,
+    metadata_product_id,
+    metadata_text,
+    metadata_variant,
+)
 from cartwheel.functions.text import normalise_phrase, upper_trim
 from cartwheel.functions.times import parse_instant, utc_date, utc_hour
 from cartwheel.operators.baskets import distinct_rows
@@ -247,3 +252,52 @@ def traffic_source_revenue(bookings: DataFrame, click_stream: DataFrame) -> Data
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
     )
+
+
+def abandoned_cart_value(click_stream: DataFrame) -> DataFrame:
+    """Per UTC day: cart adds and their value in sessions that never booked.
+
+    A cart add's value is its metadata quantity times item_price (both JSON
+    numbers); adds without a readable time or value are counted but add no
+    value. Sessions with a booking are removed with an anti-join on the small
+    per-session booking flags.
+    """
+    ev = click_events(click_stream, metadata=True)
+    booked = ev.filter(_is("BOOKING")).select("session_id").distinct()
+    meta = metadata_variant("event_metadata")
+    adds = ev.filter(_is("ADD_TO_CART")).select(
+        "session_id",
+        utc_date("at").alias("day"),
+        (metadata_number(meta, "quantity") * metadata_number(meta, "item_price")).alias("value"),
+    )
+    abandoned = adds.join(booked, "session_id", "left_anti")
+    return abandoned.groupBy("day").agg(
+        F.count(F.lit(1)).alias("cart_adds"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"),
+    )
+
+
+def booking_lag(bookings: DataFrame, click_stream: DataFrame, quantiles=(0.5, 0.9)) -> DataFrame:
+    """Time from a session's first click to its booking, per traffic source.
+
+    ``bookings`` has one row per distinct booking with session_id and
+    ordered_at. Sessions are reduced to (first click, source) before the join.
+    Returns traffic_source, bookings, and approximate lag quantiles in minutes.
+    """
+    sessions = click_events(click_stream).groupBy("session_id").agg(
+        F.min("at").alias("first_click"), F.mode("source", True).alias("traffic_source")
+    )
+    joined = bookings.join(sessions, "session_id").filter(
+        F.col("ordered_at").isNotNull() & F.col("first_click").isNotNull()
+    )
+    lag = (F.unix_micros("ordered_at") - F.unix_micros("first_click")) / 60e6
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    summary = joined.groupBy("traffic_source").agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.percentile_approx(lag, qs, 10000).alias("lags"),
+    )
+    return summary.select(
+        "traffic_source", "bookings",
+        *[F.col("lags")[i].alias(f"lag_minutes_p{int(q * 100)}") for i, q in enumerate(quantiles)],
+    )

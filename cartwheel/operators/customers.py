@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.text import strip, upper_trim
 from cartwheel.functions.times import parse_instant, utc_month
 from cartwheel.operators.baskets import distinct_rows
+from cartwheel.operators.ordering import with_positions
 from cartwheel.operators.revenue import booking_totals
 from cartwheel.session import materialize
 
@@ -164,3 +165,35 @@ def write_shopper_split(clean: DataFrame, breaches: DataFrame, clean_path: str,
     """Write clean shoppers and their rule breaches as Parquet tables."""
     clean.write.mode(mode).parquet(clean_path)
     breaches.write.mode(mode).parquet(quarantine_path)
+
+
+def repeat_purchase_intervals(transactions: DataFrame) -> DataFrame:
+    """Per customer with two or more timed bookings: gaps between consecutive orders.
+
+    Distinct bookings with a customer and a readable time get a dense global
+    position in (customer, time, booking) order; each booking meets its
+    successor through an equi-join on (customer, position), so a customer with
+    a huge share of bookings is spread over many tasks. Returns customer_id,
+    orders, the median gap (approximate, in days) and the mean gap.
+    """
+    bookings = (
+        distinct_rows(transactions.select("booking_id", "customer_id", "created_at"), "booking_id")
+        .select("booking_id", "customer_id", parse_instant("created_at").alias("ordered_at"))
+        .filter(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+    )
+    placed = with_positions(
+        bookings, [F.col("customer_id"), F.col("ordered_at"), F.col("booking_id")]
+    ).select("customer_id", "position", "ordered_at")
+    following = placed.select(
+        "customer_id", (F.col("position") - 1).alias("position"),
+        F.col("ordered_at").alias("next_at"),
+    )
+    gaps = placed.join(following, ["customer_id", "position"]).select(
+        "customer_id",
+        ((F.unix_micros("next_at") - F.unix_micros("ordered_at")) / 86_400_000_000.0).alias("gap"),
+    )
+    return gaps.groupBy("customer_id").agg(
+        (F.count(F.lit(1)) + 1).alias("orders"),
+        F.percentile_approx("gap", 0.5, 10000).alias("median_gap_days"),
+        F.avg("gap").alias("mean_gap_days"),
+    )

@@ -372,3 +372,24 @@ def transaction_total_mismatch(transactions: DataFrame, tolerance: float = 0.01)
         .filter(F.col("reason").isNotNull())
         .select("booking_id", "recorded", "computed", "reason")
     )
+
+
+def promo_effect(transactions: DataFrame) -> DataFrame:
+    """Baskets with versus without a promotion code, per payment method (distinct bookings).
+
+    Per (payment_method, with_promo): orders, mean basket revenue over baskets
+    with revenue, mean items per basket, and mean discount read from
+    promo_amount.
+    """
+    per_booking = booking_totals(
+        transactions.withColumn("payment_method", lower_trim("payment_method"))
+        .withColumn("with_promo", F.coalesce(upper_trim("promo_code") != "", F.lit(False)))
+        .withColumn("discount", lenient_decimal("promo_amount")),
+        ("payment_method", "with_promo", "discount"),
+    )
+    return per_booking.groupBy("payment_method", "with_promo").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("revenue").alias("avg_basket_revenue"),
+        F.avg("items").alias("avg_items"),
+        F.avg("discount").alias("avg_discount"),
+    )

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.functions.times import parse_instant
 from cartwheel.operators import clicks
 from cartwheel.operators.revenue import booking_lines, booking_totals
-from cartwheel.sources.tables import read_fact, read_table
+from cartwheel.sources.tables import read_fact
 
 
 def distinct_click_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +71,18 @@ def traffic_source_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings and revenue per traffic source of the booking's session."""
     bookings = booking_totals(read_fact(spark, folder, "transactions"), ("session_id",))
     return clicks.traffic_source_revenue(bookings, read_fact(spark, folder, "click_stream"))
+
+
+def abandoned_cart_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day: cart adds and their value in sessions that never booked."""
+    return clicks.abandoned_cart_value(read_fact(spark, folder, "click_stream"))
+
+
+def booking_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes from a session's first click to its booking, per traffic source."""
+    transactions = read_fact(spark, folder, "transactions")
+    bookings = booking_totals(
+        transactions.withColumn("ordered_at", parse_instant("created_at")),
+        ("session_id", "ordered_at"),
+    )
+    return clicks.booking_lag(bookings, read_fact(spark, folder, "click_stream"))

@@ -29,3 +29,8 @@ def shopper_profile_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rule breaches (email, birthdate, gender) that quarantine a shopper."""
     _, breaches = customers.split_shoppers(read_table(spark, folder, "shoppers"))
     return breaches
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Per repeat customer: orders and median/mean days between consecutive orders."""
+    return customers.repeat_purchase_intervals(read_fact(spark, folder, "transactions"))

@@ -171,3 +171,9 @@ def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, units, revenue and first/last order per customer."""
     (transactions,) = _tables(spark, folder, "transactions")
     return revenue.customer_revenue(transactions)
+
+
+def promo_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets with versus without a promotion code, per payment method."""
+    (transactions,) = _tables(spark, folder, "transactions")
+    return revenue.promo_effect(transactions)

@@ -191,3 +191,49 @@ def test_propensity_beats_majority_on_held_out_sessions(tables):
     accuracy = np.mean([r["prediction"] == r["booked"] for r in rows])
     majority = max(np.mean([r["booked"] for r in rows]), 1 - np.mean([r["booked"] for r in rows]))
     assert accuracy > majority
+
+
+def test_repeat_purchase_intervals(spark, sf001):
+    from compare import duck
+    con = duck(sf001)
+    gaps = defaultdict(list)
+    rows = con.execute("""
+        WITH b AS (
+            SELECT DISTINCT booking_id, customer_id,
+                   TRY_CAST(CASE WHEN created_at LIKE '%Z' OR created_at LIKE '%+%'
+                                 THEN created_at ELSE created_at || 'Z' END AS TIMESTAMPTZ) AS t
+            FROM transactions WHERE customer_id IS NOT NULL),
+        o AS (SELECT customer_id, t, lead(t) OVER (PARTITION BY customer_id ORDER BY t, booking_id) AS nt
+              FROM b WHERE t IS NOT NULL)
+        SELECT customer_id, (epoch_us(nt) - epoch_us(t)) / 86400000000.0 FROM o WHERE nt IS NOT NULL
+    """).fetchall()
+    for customer, gap in rows:
+        gaps[customer].append(gap)
+    tx = spark.read.parquet(os.path.join(sf001, "transactions.parquet"))
+    got = {r["customer_id"]: r for r in customers.repeat_purchase_intervals(tx).collect()}
+    assert set(got) == set(gaps)
+    for customer, values in gaps.items():
+        r = got[customer]
+        assert r["orders"] == len(values) + 1
+        assert math.isclose(r["mean_gap_days"], float(np.mean(values)), rel_tol=1e-9, abs_tol=1e-9)
+        assert within_rank_bounds(values, 0.5, r["median_gap_days"])
+
+
+def test_booking_lag_counts(spark, sf001, tables):
+    from cartwheel.functions.times import parse_instant
+    bookings = revenue.booking_totals(
+        tables["transactions"].withColumn("ordered_at", parse_instant("created_at")),
+        ("session_id", "ordered_at"))
+    sessions = clicks.click_events(tables["click_stream"]).groupBy("session_id").agg(
+        F.min("at").alias("first"), F.mode("source", True).alias("traffic_source"))
+    joined = bookings.join(sessions, "session_id").filter("ordered_at is not null and first is not null")
+    lags = defaultdict(list)
+    for r in joined.select("traffic_source", ((F.unix_micros("ordered_at") - F.unix_micros("first"))
+                                              / 60e6).alias("lag")).collect():
+        lags[r["traffic_source"]].append(r["lag"])
+    got = {r["traffic_source"]: r for r in clicks.booking_lag(bookings, tables["click_stream"]).collect()}
+    assert set(got) == set(lags)
+    for source, values in lags.items():
+        assert got[source]["bookings"] == len(values)
+        assert within_rank_bounds(values, 0.5, got[source]["lag_minutes_p50"])
+        assert within_rank_bounds(values, 0.9, got[source]["lag_minutes_p90"])
