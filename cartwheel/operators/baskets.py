@@ -11,17 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.baskets import (
-    basket_has_incomplete_item,
-    basket_has_null_revenue,
-    basket_items,
-    basket_revenue,
-    basket_units,
-    parse_basket,
-)
+from cartwheel.functions.baskets import basket_has_incomplete_item, basket_items, parse_basket
 
 BASKET_COLUMN = "product_metadata"
-LINE_COLUMNS = ("product_id", "quantity", "price", "revenue")
 
 
 def transaction_lines(transactions: DataFrame, basket_col: str = BASKET_COLUMN) -> DataFrame:
@@ -45,43 +37,21 @@ def transaction_lines(transactions: DataFrame, basket_col: str = BASKET_COLUMN)
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """One row per ``key``, for tables whose rows with equal keys are whole copies.
 
-    This is a hash aggregate on the key with a map-side partial step, so
-    repeated rows are dropped before the shuffle where they share a partition.
+    Wide rows (a basket, a whole export row) are deduplicated on the key alone
+    with a map-side partial step, so repeated rows are dropped before the
+    shuffle where they share a partition.
     """
     return df.dropDuplicates([key])
 
 
-def _basket_state(raw, parsed):
-    return (
-        F.when(raw.isNull() | (F.regexp_replace(raw, r"\s", "") == ""), F.lit("missing"))
-        .when(parsed.isNull(), F.lit("malformed"))
-        .when(F.size(parsed) == 0, F.lit("empty"))
-        .otherwise(F.lit("parsed"))
-    )
-
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """Drop whole-row copies of narrow rows with a hash aggregate on all columns.
 
-def basket_summary(transactions: DataFrame, basket_col: str = BASKET_COLUMN) -> DataFrame:
-    """Transactions with per-basket totals computed in place, without an explode.
-
-    Adds: items (lines the basket gives), units (sum of non-null quantities,
-    null if none), revenue (sum of non-null line revenues, null if none),
-    null_revenue (some line has a null revenue), incomplete_item (some item
-    lacks a field) and basket_state ('missing', 'malformed', 'empty' or
-    'parsed'). The basket column itself is dropped.
+    For tables whose rows with equal keys are whole copies, this equals
+    ``distinct_rows`` on the key, and with a few short columns it plans as a
+    partial and final hash aggregate rather than a sort.
     """
-    parsed = F.col("_basket")
-    return (
-        transactions.withColumn("_basket", parse_basket(basket_col))
-        .select(
-            *[F.col(f"`{c}`") for c in transactions.columns if c != basket_col],
-            basket_items(parsed).alias("items"),
-            basket_units(parsed).alias("units"),
-            basket_revenue(parsed).alias("revenue"),
-            F.coalesce(basket_has_null_revenue(parsed), F.lit(False)).alias("null_revenue"),
-            F.coalesce(basket_has_incomplete_item(parsed), F.lit(False)).alias("incomplete_item"),
-            _basket_state(F.col(basket_col), parsed).alias("basket_state"),
-        )
-    )
+    return df.distinct()
 
 
 def basket_quarantine_reason(basket_col: str = BASKET_COLUMN, parsed=None):
@@ -116,7 +86,7 @@ def split_baskets(transactions: DataFrame, basket_col: str = BASKET_COLUMN):
 
 def write_basket_split(clean: DataFrame, quarantine: DataFrame, clean_path: str,
                        quarantine_path: str, mode: str = "overwrite") -> None:
-    """Write the clean and quarantine tables as Parquet."""
+    """Write the clean and quarantine tables as Parquet (every input row lands in one)."""
     clean.write.mode(mode).parquet(clean_path)
     quarantine.write.mode(mode).parquet(quarantine_path)
 

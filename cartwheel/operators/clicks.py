@@ -22,13 +22,9 @@ from cartwheel.functions.clicks import (
 )
 from cartwheel.functions.text import normalise_phrase, upper_trim
 from cartwheel.functions.times import parse_instant, utc_date, utc_hour
-from cartwheel.operators.baskets import distinct_rows
+from cartwheel.operators.baskets import distinct_copies, distinct_rows
 from cartwheel.operators.ordering import with_positions
 
-CLICK_COLUMNS = ("session_id", "event_name", "event_time", "event_id", "traffic_source",
-                 "event_metadata")
-
-
 def distinct_click_events(click_stream: DataFrame) -> DataFrame:
     """One row per event_id, columns unchanged."""
     return distinct_rows(click_stream, "event_id")
@@ -45,7 +41,8 @@ def click_events(click_stream: DataFrame, metadata: bool = False) -> DataFrame:
     ]
     if metadata:
         cols.append("event_metadata")
-    return distinct_rows(click_stream.select(*cols), "event_id")
+        return distinct_rows(click_stream.select(*cols), "event_id")
+    return distinct_copies(click_stream.select(*cols))
 
 
 def _is(name: str):

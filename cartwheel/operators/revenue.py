@@ -32,7 +32,12 @@ from cartwheel.functions.baskets import (
 from cartwheel.functions.lenient import lenient_decimal, lenient_int
 from cartwheel.functions.text import lower_trim, upper_trim
 from cartwheel.functions.times import parse_instant, utc_date
-from cartwheel.operators.baskets import BASKET_COLUMN, distinct_rows, transaction_lines
+from cartwheel.operators.baskets import (
+    BASKET_COLUMN,
+    distinct_copies,
+    distinct_rows,
+    transaction_lines,
+)
 from cartwheel.operators.catalogue import product_dimension, product_keys
 from cartwheel.operators.ordering import with_positions, with_running_sum
 from cartwheel.session import ensure_checkpoint_dir
@@ -114,7 +119,8 @@ def booking_totals(transactions: DataFrame, columns=()) -> DataFrame:
     """One row per distinct booking with units, revenue, items and null_revenue.
 
     Totals are folded inside each basket, so the dedup shuffles only the
-    booking id, the requested columns and four numbers.
+    booking id, the requested columns and a few numbers, and it plans as a
+    hash aggregate over those narrow rows.
     """
     parsed = parse_basket(BASKET_COLUMN)
     keep = [c for c in columns if c != "booking_id"]
@@ -127,7 +133,7 @@ def booking_totals(transactions: DataFrame, columns=()) -> DataFrame:
         F.coalesce(basket_has_null_revenue(F.col("_b")), F.lit(False)).alias("null_revenue"),
         F.col("_b").isNotNull().alias("parsed"),
     )
-    return distinct_rows(per_row, "booking_id")
+    return distinct_copies(per_row)
 
 
 def category_customer_counts(product: DataFrame, category: DataFrame,

@@ -192,3 +192,12 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
 def read_fact(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a fact table (baskets, clicks, messages) spread over the cluster's cores."""
     return spread(read_table(spark, folder, name, fmt))
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+                partition_by: list[str] | None = None) -> None:
+    """Write a result (a deduplicated log, a clean or quarantine table) as Parquet."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)

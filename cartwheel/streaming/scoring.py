@@ -16,6 +16,7 @@ from cartwheel.operators.messages import parse_messages
 from cartwheel.operators.scoring import Scorer, score
 from cartwheel.sources.topics import Topic, read_topic_stream
 
+# Columns of the scored log when no custom scorer changes them.
 LOG_COLUMNS = ("value", "timestamp", "json", "event_time", "prediction")
 
 

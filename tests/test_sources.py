@@ -92,3 +92,28 @@ def test_publish_appends_after_existing_offsets(spark, scratch):
     publish(first, topic, position="position")
     offsets = sorted((r["partition"], r["offset"]) for r in read_topic(spark, topic).collect())
     assert offsets == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (1, 3)]
+
+
+def test_split_tables_hold_every_row(spark, scratch):
+    from cartwheel.operators.baskets import split_baskets, write_basket_split
+    from cartwheel.operators.customers import split_shoppers, write_shopper_split
+    tx = spark.createDataFrame(
+        [("a", "[]"), ("b", None), ("c", "[1, 2]"), ("c", "[1, 2]"),
+         ("d", '[{"product_id":1,"quantity":1,"item_price":2.0}]')],
+        "booking_id string, product_metadata string")
+    clean, quarantine = split_baskets(tx)
+    write_basket_split(clean, quarantine, f"{scratch}/clean", f"{scratch}/quarantine")
+    back = spark.read.parquet(f"{scratch}/clean").count() + spark.read.parquet(
+        f"{scratch}/quarantine").count()
+    assert back == tx.count()
+    # Made-up shopper rows for the test.
+    shoppers = spark.createDataFrame(
+        [("1", " Ann@Example.COM ", "f", "1990-01-31"), ("2", "bad@", "M", "1900-01-01"),
+         ("2", "bad@", "M", "1900-01-01"), ("3", None, "q", "2025-02-30")],
+        "customer_id string, email string, gender string, birthdate string")
+    ok, breaches = split_shoppers(shoppers)
+    write_shopper_split(ok, breaches, f"{scratch}/shoppers", f"{scratch}/breaches")
+    assert [(r["customer_id"], r["email"], r["gender"]) for r in
+            spark.read.parquet(f"{scratch}/shoppers").collect()] == [("1", "ann@example.com", "F")]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/breaches").collect()) == [
+        ("2", "birthdate"), ("2", "email"), ("3", "birthdate"), ("3", "email"), ("3", "gender")]
