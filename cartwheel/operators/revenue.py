@@ -54,26 +54,37 @@ def ranking_order(value: str = "total_revenue") -> list[Column]:
     ]
 
 
-def revenue_per_product(lines: DataFrame) -> DataFrame:
-    """(product_id, revenue): sum of non-null line revenues per basket product id."""
-    return lines.groupBy("product_id").agg(F.sum("revenue").alias("revenue"))
+def revenue_per_product(lines: DataFrame, money_scale: int | None = None) -> DataFrame:
+    """(product_id, revenue): sum of non-null line revenues per basket product id.
+
+    With ``money_scale`` each line revenue is rounded to that many decimals and
+    summed as a decimal, so totals do not depend on summation order.
+    """
+    revenue = F.col("revenue")
+    if money_scale is not None:
+        revenue = revenue.cast(f"decimal(38,{money_scale})")
+    return lines.groupBy("product_id").agg(F.sum(revenue).alias("revenue"))
 
 
-def category_revenue(product: DataFrame, category: DataFrame, transactions: DataFrame) -> DataFrame:
+def category_revenue(product: DataFrame, category: DataFrame, transactions: DataFrame,
+                     money_scale: int | None = None) -> DataFrame:
     """(cat_level1, cat_level2, total_revenue) over every transactions row as given.
 
     Lines join every product row whose id reads as their product_id, then every
     category row with that category_id (exact text); unmatched lines form the
     (null, null) group. Sums skip null revenues and are null when all are null.
+    ``money_scale`` sums in decimal (see ``revenue_per_product``); the total is
+    returned as a double either way.
     """
     lines = transaction_lines(transactions.select(BASKET_COLUMN))
-    per_product = revenue_per_product(lines)
+    per_product = revenue_per_product(lines, money_scale)
     joined = per_product.join(product_dimension(product, category), "product_id", "left")
-    return joined.groupBy(*LABELS).agg(F.sum("revenue").alias("total_revenue"))
+    return joined.groupBy(*LABELS).agg(F.sum("revenue").cast("double").alias("total_revenue"))
 
 
 def top_categories(product: DataFrame | None, category: DataFrame | None,
-                   transactions: DataFrame | None, top_n: int = 10) -> DataFrame | None:
+                   transactions: DataFrame | None, top_n: int = 10,
+                   money_scale: int | None = None) -> DataFrame | None:
     """The first ``top_n`` category label pairs by revenue; None when an input is missing.
 
     Takes raw transactions and unnests each basket exactly once. The sort and
@@ -81,7 +92,7 @@ def top_categories(product: DataFrame | None, category: DataFrame | None,
     """
     if product is None or category is None or transactions is None:
         return None
-    totals = category_revenue(product, category, transactions)
+    totals = category_revenue(product, category, transactions, money_scale)
     return totals.orderBy(*ranking_order()).limit(top_n).select(*LABELS, "total_revenue")
 
 

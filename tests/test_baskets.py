@@ -146,3 +146,11 @@ def test_basket_sizes_count_bookings_once(spark):
     )
     got = dict(rows(baskets.basket_size_distribution(tx), "items", "baskets"))
     assert got == {0: 2, 2: 1}
+
+
+def test_money_scale_sums_in_decimal(shop):
+    product, category, tx = shop
+    exact = revenue.top_categories(product, category, tx, 10, money_scale=2)
+    assert rows(exact, "cat_level1", "cat_level2", "total_revenue") == [
+        ("Apparel", "Shoes", 50.0), ("Apparel", "Tops", 30.0), (None, None, 15.0),
+        ("Home", "Kitchen", None)]
