@@ -28,3 +28,25 @@ def test_matches_reference_sql(spark, sf001, con, name):
     got = rows_of_spark(job(name)(spark, sf001))
     want = rows_of_duck(con, reference_sql(name))
     assert diff(got, want) == ""
+
+
+@pytest.fixture(scope="module")
+def odd_folder(data_root):
+    import os
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return folder
+
+
+ODD_CHECKS = ["top_categories", "category_revenue_rollup", "transaction_lines",
+              "basket_parse_quarantine", "transaction_total_mismatch", "duplicate_product_ids",
+              "category_label_collisions", "products_without_category", "session_summary",
+              "event_transition_counts", "shopper_profile_quarantine", "signup_cohort_retention"]
+
+
+@pytest.mark.parametrize("name", ODD_CHECKS)
+def test_matches_reference_sql_on_odd_rows(spark, odd_folder, name):
+    con = duck(odd_folder)
+    got = rows_of_spark(job(name)(spark, odd_folder))
+    assert diff(got, rows_of_duck(con, reference_sql(name))) == ""
