@@ -298,3 +298,20 @@ def booking_lag(bookings: DataFrame, click_stream: DataFrame, quantiles=(0.5, 0.
         "traffic_source", "bookings",
         *[F.col("lags")[i].alias(f"lag_minutes_p{int(q * 100)}") for i, q in enumerate(quantiles)],
     )
+
+
+def category_conversion(funnel: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per category label pair: detail views, cart adds and units sold.
+
+    ``funnel`` is the per-product funnel (views, cart_adds, units_sold);
+    ``dimension`` maps product ids to labels. Both are one row per product
+    (or product row), so the join and the grouping stay small. Products
+    missing from the catalogue form the (null, null) group; a product listed
+    under several rows counts in each.
+    """
+    joined = funnel.join(dimension, "product_id", "left")
+    return joined.groupBy("cat_level1", "cat_level2").agg(
+        F.sum("views").alias("views"),
+        F.sum("cart_adds").alias("cart_adds"),
+        F.sum("units_sold").alias("units_sold"),
+    )

@@ -410,3 +410,29 @@ def promo_effect(transactions: DataFrame) -> DataFrame:
         F.avg("items").alias("avg_items"),
         F.avg("discount").alias("avg_discount"),
     )
+
+
+def new_vs_returning_revenue(transactions: DataFrame) -> DataFrame:
+    """Per UTC day: orders and revenue from customers' first bookings versus later ones.
+
+    Over distinct bookings with a customer and a readable time. A booking is
+    new when it is at its customer's earliest order instant (bookings tied at
+    that instant are all new). The first instant per customer comes from a
+    map-side partial aggregate; the join back to bookings is an equi-join on
+    customer, which adaptive execution splits when one customer is hot.
+    """
+    per_booking = booking_totals(
+        transactions.withColumn("ordered_at", parse_instant("created_at")),
+        ("customer_id", "ordered_at"),
+    ).filter(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+    first = per_booking.groupBy("customer_id").agg(F.min("ordered_at").alias("first_at"))
+    tagged = per_booking.join(first, "customer_id").withColumn(
+        "is_new", F.col("ordered_at") == F.col("first_at"))
+    revenue = F.coalesce(F.col("revenue"), F.lit(0.0))
+    return tagged.groupBy(utc_date("ordered_at").alias("day")).agg(
+        F.count(F.when(F.col("is_new"), F.lit(1))).alias("new_orders"),
+        F.coalesce(F.sum(F.when(F.col("is_new"), revenue)), F.lit(0.0)).alias("new_revenue"),
+        F.count(F.when(~F.col("is_new"), F.lit(1))).alias("returning_orders"),
+        F.coalesce(F.sum(F.when(~F.col("is_new"), revenue)), F.lit(0.0)).alias(
+            "returning_revenue"),
+    )

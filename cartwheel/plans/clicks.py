@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.functions.times import parse_instant
 from cartwheel.operators import clicks
 from cartwheel.operators.revenue import booking_lines, booking_totals
-from cartwheel.sources.tables import read_fact
+from cartwheel.operators.catalogue import product_dimension
+from cartwheel.sources.tables import read_fact, read_table
 
 
 def distinct_click_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +87,11 @@ def booking_lag(spark: SparkSession, folder: str) -> DataFrame:
         ("session_id", "ordered_at"),
     )
     return clicks.booking_lag(bookings, read_fact(spark, folder, "click_stream"))
+
+
+def category_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Detail views, cart adds and units sold per category label pair."""
+    funnel = product_funnel(spark, folder)
+    dimension = product_dimension(read_table(spark, folder, "product"),
+                                  read_table(spark, folder, "category"))
+    return clicks.category_conversion(funnel, dimension)

@@ -177,3 +177,9 @@ def promo_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Baskets with versus without a promotion code, per payment method."""
     (transactions,) = _tables(spark, folder, "transactions")
     return revenue.promo_effect(transactions)
+
+
+def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders and revenue from first bookings versus repeat bookings."""
+    (transactions,) = _tables(spark, folder, "transactions")
+    return revenue.new_vs_returning_revenue(transactions)
