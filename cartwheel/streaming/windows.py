@@ -4,12 +4,16 @@ Window counts live in checkpointed streaming state. Each micro-batch writes the
 windows it changed (update mode) to ``<output>/batch_id=N``; a batch replayed
 after a restart overwrites its own folder, so the table stays exact. The
 current count of a window is the one from the highest batch that wrote it.
-``lateness`` bounds how far behind the newest event time a message may be and
-still count; state for older windows is dropped.
+Every ``compact_every`` batches the current counts are written as a snapshot
+(``<output>/_snapshots/upto=N``), so readers combine the newest snapshot with
+the batches after it instead of every batch ever written. ``lateness`` bounds
+how far behind the newest event time a message may be and still count; state
+for older windows is dropped.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,12 +44,16 @@ def window_counts(envelopes: DataFrame, lateness: str = "35 days",
 
 def start_window_counts(spark: SparkSession, topic: Topic, output_path: str,
                         checkpoint_path: str, lateness: str = "35 days",
-                        trigger: str | None = None) -> StreamingQuery:
+                        trigger: str | None = None, compact_every: int = 100) -> StreamingQuery:
     """Start the windowed count stream, writing changed windows per micro-batch."""
     counts = window_counts(read_topic_stream(spark, topic), lateness)
+    root = output_path.rstrip("/")
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = current_window_counts(batch.sparkSession, root, upto=batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{root}/_snapshots/upto={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -59,9 +67,34 @@ def start_window_counts(spark: SparkSession, topic: Topic, output_path: str,
     return writer.start()
 
 
-def current_window_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The latest count of every window written by the stream so far."""
-    changes = spark.read.parquet(output_path)
+def _latest_snapshot(spark: SparkSession, root: str, upto: int | None):
+    try:
+        snapshots = spark.read.parquet(f"{root}/_snapshots")
+    except AnalysisException:
+        return None, -1
+    if upto is not None:
+        snapshots = snapshots.filter(F.col("upto") <= upto)
+    newest = snapshots.agg(F.max("upto")).first()[0]
+    if newest is None:
+        return None, -1
+    return snapshots.filter(F.col("upto") == newest).drop("upto"), newest
+
+
+def current_window_counts(spark: SparkSession, output_path: str,
+                          upto: int | None = None) -> DataFrame:
+    """The latest count of every window written by the stream (up to batch ``upto``)."""
+    root = output_path.rstrip("/")
+    snapshot, since = _latest_snapshot(spark, root, upto)
+    changes = spark.read.parquet(root).filter(F.col("batch_id") > since)
+    if upto is not None:
+        changes = changes.filter(F.col("batch_id") <= upto)
+    changes = changes.select("window_start", "window_end", "event_name", "messages",
+                             F.col("batch_id").cast("bigint").alias("batch_id"))
+    if snapshot is not None:
+        changes = snapshot.select(
+            "window_start", "window_end", "event_name", "messages",
+            F.lit(since).cast("bigint").alias("batch_id"),
+        ).unionByName(changes)
     latest = changes.groupBy("window_start", "event_name").agg(
         F.max_by(F.struct("window_end", "messages"), "batch_id").alias("last")
     )

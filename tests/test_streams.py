@@ -92,6 +92,25 @@ def test_window_counts_stream_equal_batch(spark, envelopes, scratch):
         == rows_of_spark(batch.select("window_start", "window_end", "event_name", "messages"))
 
 
+def test_window_counts_with_snapshots(spark, envelopes, scratch):
+    topic = folder_topic(f"{scratch}/topic")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    cuts = ["2025-04-01", "2025-05-01"]
+    waves = [F.col("timestamp") < cuts[0],
+             (F.col("timestamp") >= cuts[0]) & (F.col("timestamp") < cuts[1]),
+             F.col("timestamp") >= cuts[1]]
+    for i, wave in enumerate(waves):
+        envelopes.filter(wave).write.parquet(f"{topic.path}/wave={i}")
+    query = windows.start_window_counts(spark, Topic("t", path=topic.path, options={
+        "maxFilesPerTrigger": "1"}), out, ck, trigger="available_now", compact_every=1)
+    run(query)
+    assert os.path.isdir(f"{out}/_snapshots")
+    streamed = windows.current_window_counts(spark, out)
+    batch = windows.window_counts(envelopes)
+    assert rows_of_spark(streamed.select("window_start", "window_end", "event_name", "messages")) \
+        == rows_of_spark(batch.select("window_start", "window_end", "event_name", "messages"))
+
+
 def test_tail_latest_delivers_only_new_messages(spark, envelopes, scratch):
     topic = folder_topic(f"{scratch}/topic")
     first = envelopes.filter(F.col("offset") < 1000)
