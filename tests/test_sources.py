@@ -117,3 +117,21 @@ def test_split_tables_hold_every_row(spark, scratch):
             spark.read.parquet(f"{scratch}/shoppers").collect()] == [("1", "ann@example.com", "F")]
     assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/breaches").collect()) == [
         ("2", "birthdate"), ("2", "email"), ("3", "birthdate"), ("3", "email"), ("3", "gender")]
+
+
+def test_kafka_transport_options(spark):
+    from pyspark.errors import AnalysisException
+
+    from cartwheel.sources.topics import _kafka_options, read_topic, read_topic_stream
+    topic = Topic("shop.clickstream.v1", bootstrap_servers="broker:9092", min_partitions=64,
+                  options={"kafka.security.protocol": "SSL"})
+    assert _kafka_options(topic) == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "shop.clickstream.v1",
+        "minPartitions": "64", "kafka.security.protocol": "SSL"}
+    try:
+        read_topic(spark, topic)
+        read_topic_stream(spark, topic, "latest")
+    except AnalysisException as err:
+        assert "kafka" in str(err).lower()
+    with pytest.raises(ValueError):
+        read_topic_stream(spark, topic, "middle")
