@@ -116,7 +116,7 @@ def session_features(events: DataFrame) -> DataFrame:
         F.max((F.col("source") == "WEB").cast("double")).alias("web"),
         F.max((F.col("name") == "BOOKING").cast("double")).alias("booked"),
     )
-    return per_session.fillna(0.0, subset=["web"])
+    return per_session.withColumn("web", F.coalesce("web", F.lit(0.0)))
 
 
 def click_session_features(click_stream: DataFrame) -> DataFrame:
@@ -124,8 +124,12 @@ def click_session_features(click_stream: DataFrame) -> DataFrame:
     return session_features(click_events(click_stream))
 
 
-def message_session_features(envelopes: DataFrame) -> DataFrame:
-    """Session features from topic messages, one event per payload event_id."""
+def message_events(envelopes: DataFrame) -> DataFrame:
+    """Click events read from topic messages, one per payload event_id.
+
+    Messages without an event_id are each kept; messages without a session are
+    dropped. Works on batch and streaming envelopes alike.
+    """
     parsed = parse_messages(envelopes).select(
         first_value("json", "session_id").alias("session_id"),
         first_value("json", "event_id").alias("event_id"),
@@ -134,7 +138,12 @@ def message_session_features(envelopes: DataFrame) -> DataFrame:
         parse_instant(first_value("json", "event_time")).alias("at"),
     ).filter(F.col("session_id").isNotNull())
     with_id = parsed.filter(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
-    return session_features(with_id.unionByName(parsed.filter(F.col("event_id").isNull())))
+    return with_id.unionByName(parsed.filter(F.col("event_id").isNull()))
+
+
+def message_session_features(envelopes: DataFrame) -> DataFrame:
+    """Session features from topic messages, one event per payload event_id."""
+    return session_features(message_events(envelopes))
 
 
 def fit_propensity(sessions: DataFrame, reg: float = 0.01) -> PipelineModel:
@@ -150,7 +159,7 @@ def fit_propensity(sessions: DataFrame, reg: float = 0.01) -> PipelineModel:
 
 def score_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:
     """(session_id, booking_probability, prediction) for each session."""
-    scored = model.transform(sessions)
+    scored = model.transform(sessions.select("session_id", *FEATURES))
     return scored.select(
         "session_id",
         vector_to_array("probability")[1].alias("booking_probability"),

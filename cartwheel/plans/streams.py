@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.operators import models
 from cartwheel.operators.scoring import event_name_scorer, threshold_scorer
 from cartwheel.plans.messages import folder_topic
-from cartwheel.session import work_folder
-from cartwheel.sources.tables import read_table
-from cartwheel.streaming import dedup, revenue, scoring, tail, windows
+from cartwheel.session import materialize, work_folder
+from cartwheel.sources.tables import read_fact, read_table
+from cartwheel.streaming import dedup, propensity, revenue, scoring, tail, windows
 
 LOG_VIEW = ("value", "timestamp", "event_time", "prediction")
 
@@ -90,3 +91,14 @@ def top_categories_stream(spark: SparkSession, folder: str, top_n: int = 10) ->
     )
     scoring.run_until_caught_up(query)
     return revenue.current_ranking(spark, f"{work}/out")
+
+
+def purchase_propensity_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions on the topic scored by a stream with a model fit on click-log sessions."""
+    model = models.fit_propensity(
+        materialize(models.click_session_features(read_fact(spark, folder, "click_stream"))))
+    work = work_folder(spark, "propensity-stream")
+    query = propensity.start_session_scoring(spark, _topic(spark, folder), model, f"{work}/out",
+                                             f"{work}/checkpoint", trigger="available_now")
+    scoring.run_until_caught_up(query)
+    return propensity.current_session_scores(spark, f"{work}/out")

@@ -173,3 +173,24 @@ def test_folder_topic_round_trip(spark, envelopes, scratch):
     topic = folder_topic(f"{scratch}/topic")
     envelopes.write.parquet(topic.path)
     assert read_topic(spark, topic).count() == envelopes.count()
+
+
+def test_session_scoring_stream_equals_batch(spark, sf001, envelopes, scratch):
+    from cartwheel.operators import models
+    from cartwheel.streaming import propensity
+    click_stream = spark.read.parquet(os.path.join(sf001, "click_stream.parquet"))
+    model = models.fit_propensity(models.click_session_features(click_stream))
+    topic = folder_topic(f"{scratch}/topic")
+    early = F.col("timestamp") < "2025-04-16"
+    envelopes.filter(early).write.parquet(f"{topic.path}/wave=1")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    run(propensity.start_session_scoring(spark, topic, model, out, ck, trigger="available_now"))
+    envelopes.filter(~early).write.parquet(f"{topic.path}/wave=2")
+    run(propensity.start_session_scoring(spark, topic, model, out, ck, trigger="available_now"))
+    streamed = {r["session_id"]: r for r in propensity.current_session_scores(spark, out).collect()}
+    batch = {r["session_id"]: r for r in models.score_sessions(
+        model, models.message_session_features(envelopes)).collect()}
+    assert set(streamed) == set(batch)
+    for sid, r in batch.items():
+        assert streamed[sid]["prediction"] == r["prediction"]
+        assert abs(streamed[sid]["booking_probability"] - r["booking_probability"]) < 1e-9
