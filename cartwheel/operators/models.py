@@ -157,13 +157,14 @@ def fit_propensity(sessions: DataFrame, reg: float = 0.01) -> PipelineModel:
     ).fit(sessions)
 
 
-def score_sessions(model: PipelineModel, sessions: DataFrame) -> DataFrame:
-    """(session_id, booking_probability, prediction) for each session."""
-    scored = model.transform(sessions.select("session_id", *FEATURES))
+def score_sessions(model: PipelineModel, sessions: DataFrame, keep=()) -> DataFrame:
+    """(session_id, booking_probability, prediction, *keep) for each session."""
+    scored = model.transform(sessions.select("session_id", *FEATURES, *keep))
     return scored.select(
         "session_id",
         vector_to_array("probability")[1].alias("booking_probability"),
         F.col("predicted").cast("int").alias("prediction"),
+        *keep,
     )
 
 

@@ -28,10 +28,8 @@ def start_session_scoring(spark: SparkSession, topic: Topic, model: PipelineMode
     root = output_path.rstrip("/")
 
     def write_scores(batch: DataFrame, batch_id: int) -> None:
-        scored = score_sessions(model, batch).join(
-            batch.select("session_id", F.expm1("log_events").cast("bigint").alias("events")),
-            "session_id",
-        )
+        sized = batch.withColumn("events", F.round(F.expm1("log_events")).cast("bigint"))
+        scored = score_sessions(model, sized, keep=("events",))
         scored.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
     writer = (
