@@ -315,3 +315,33 @@ def category_conversion(funnel: DataFrame, dimension: DataFrame) -> DataFrame:
         F.sum("cart_adds").alias("cart_adds"),
         F.sum("units_sold").alias("units_sold"),
     )
+
+
+def search_to_purchase(click_stream: DataFrame) -> DataFrame:
+    """Per normalised search phrase: sessions that searched it and how many booked.
+
+    Distinct (raw phrase, session) pairs are normalised once per distinct raw
+    phrase, as in ``search_keyword_counts``, then joined to one booking flag
+    per session (an aggregate with a map-side partial step).
+    """
+    ev = click_events(click_stream, metadata=True)
+    raw = metadata_text(metadata_variant("event_metadata"), "search_keywords")
+    pairs = (
+        ev.filter(_is("SEARCH"))
+        .select("session_id", raw.alias("raw"))
+        .filter(F.col("raw").isNotNull())
+        .distinct()
+    )
+    phrases = pairs.select("raw").distinct().withColumn("keyword", normalise_phrase("raw"))
+    booked = ev.groupBy("session_id").agg(F.max(_is("BOOKING").cast("int")).alias("booked"))
+    keyed = (
+        pairs.join(phrases, "raw")
+        .filter(F.col("keyword") != "")
+        .select("keyword", "session_id")
+        .distinct()
+        .join(booked, "session_id")
+    )
+    return keyed.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("booked").cast("bigint").alias("booked_sessions"),
+    ).withColumn("booking_rate", F.col("booked_sessions") / F.col("sessions"))

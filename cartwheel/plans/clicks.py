@@ -95,3 +95,8 @@ def category_conversion(spark: SparkSession, folder: str) -> DataFrame:
     dimension = product_dimension(read_table(spark, folder, "product"),
                                   read_table(spark, folder, "category"))
     return clicks.category_conversion(funnel, dimension)
+
+
+def search_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions per normalised search phrase and the share of them that booked."""
+    return clicks.search_to_purchase(read_fact(spark, folder, "click_stream"))
