@@ -345,3 +345,24 @@ def search_to_purchase(click_stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("sessions"),
         F.sum("booked").cast("bigint").alias("booked_sessions"),
     ).withColumn("booking_rate", F.col("booked_sessions") / F.col("sessions"))
+
+
+def conversion_by_hour_and_weekday(click_stream: DataFrame) -> DataFrame:
+    """Sessions and booked sessions per ISO weekday (1 = Monday) and UTC hour of first click.
+
+    Sessions without a readable click time are left out. One aggregate per
+    session (map-side partial step), then a small grouping of session rows.
+    """
+    per_session = click_events(click_stream).groupBy("session_id").agg(
+        F.min("at").alias("first_click"),
+        F.max(_is("BOOKING").cast("int")).alias("booked"),
+    ).filter(F.col("first_click").isNotNull())
+    seconds = F.unix_seconds("first_click")
+    weekday = F.pmod(F.floor(seconds / 86400) + 3, F.lit(7)) + 1
+    hour = F.pmod(F.floor(seconds / 3600), F.lit(24))
+    return per_session.groupBy(
+        weekday.cast("int").alias("weekday"), hour.cast("int").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("booked").cast("bigint").alias("booked_sessions"),
+    ).withColumn("booking_rate", F.col("booked_sessions") / F.col("sessions"))

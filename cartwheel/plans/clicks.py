@@ -100,3 +100,8 @@ def category_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def search_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions per normalised search phrase and the share of them that booked."""
     return clicks.search_to_purchase(read_fact(spark, folder, "click_stream"))
+
+
+def conversion_by_hour_and_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions and booked sessions per weekday and UTC hour of the first click."""
+    return clicks.conversion_by_hour_and_weekday(read_fact(spark, folder, "click_stream"))
