@@ -24,6 +24,7 @@ def shop(spark):
         [("1", "10"), ("002", "20"), ("3", "30"), ("4", "99"), ("x", "10")],
         "id string, category_id string",
     )
+    # Made-up baskets for the test, including deliberately broken cells.
     transactions = spark.createDataFrame(
         [
             ("t1", '[{"product_id":1,"quantity":2,"item_price":10.0},'
@@ -121,6 +122,7 @@ def test_field_out_of_type_is_null_others_kept(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up, deliberately malformed baskets for the test.
     tx = spark.createDataFrame(
         [
             ("a", None), ("b", "   "), ("c", "[1, 2]"), ("d", "n/a"), ("e", "[null]"),

@@ -86,6 +86,7 @@ def test_instants_ignore_session_zone(spark, zone):
     assert got[4:] == [(None, None, None)] * 3
 
 
+# Made-up message payloads for the test, several deliberately malformed.
 MESSAGES = [
     ('{"ts":1700000000,"page":"home"}', 1700000000, 1700000000.0, 1),
     ('{"a":"0.5","b":"0.5"}', None, 1.0, 0),

@@ -14,6 +14,7 @@ from cartwheel.sources.topics import Topic, read_topic
 
 
 def test_round_trip_keeps_json_cells(spark, scratch):
+    # Made-up rows for the test: JSON with commas and quotes, padded and empty cells.
     df = spark.createDataFrame(
         [("t1", '[{"product_id": 1, "quantity": 2, "item_price": 10.0}]', " padded "),
          ("t2", "[{'product_id': 1}]", None), ("t3", 'say "hi", then', "")],
