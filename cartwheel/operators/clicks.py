@@ -41,7 +41,6 @@ def click_events(click_stream: DataFrame, metadata: bool = False) -> DataFrame:
     ]
     if metadata:
         cols.append("event_metadata")
-        return distinct_rows(click_stream.select(*cols), "event_id")
     return distinct_copies(click_stream.select(*cols))
 
 

@@ -121,9 +121,13 @@ def category_revenue_rollup(product: DataFrame, category: DataFrame,
 
 
 def booking_lines(transactions: DataFrame, columns=("booking_id",)) -> DataFrame:
-    """Lines of distinct bookings, carrying ``columns`` of the transaction."""
+    """Lines of distinct bookings, carrying ``columns`` of the transaction.
+
+    Repeated exports are whole-row copies, so dropping copies of the few
+    selected columns (a hash aggregate, no sort) leaves one basket per booking.
+    """
     keep = list(dict.fromkeys(["booking_id", *columns, BASKET_COLUMN]))
-    return transaction_lines(distinct_rows(transactions.select(*keep), "booking_id"))
+    return transaction_lines(distinct_copies(transactions.select(*keep)))
 
 
 def booking_totals(transactions: DataFrame, columns=()) -> DataFrame:
