@@ -136,3 +136,22 @@ def test_kafka_transport_options(spark):
         assert "kafka" in str(err).lower()
     with pytest.raises(ValueError):
         read_topic_stream(spark, topic, "middle")
+
+
+def test_top_categories_from_csv_exports(spark, sf0001, scratch):
+    from cartwheel.plans import shop
+    for name in ("category", "product", "transactions"):
+        tables.write_csv(spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")),
+                         f"{scratch}/full/{name}.csv")
+        if name != "product":
+            tables.write_csv(spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")),
+                             f"{scratch}/partial/{name}.csv")
+    from_csv = shop.top_categories_from_csv(spark, f"{scratch}/full")
+    from_parquet = shop.top_categories(spark, sf0001)
+    got, want = from_csv.collect(), from_parquet.collect()
+    assert [(r[0], r[1]) for r in got] == [(r[0], r[1]) for r in want]
+    assert all(abs(a[2] - b[2]) <= 1e-9 * abs(b[2]) for a, b in zip(got, want))
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        assert shop.top_categories_from_csv(spark, f"{scratch}/partial") is None
+    assert len(caught) == 1
