@@ -119,7 +119,10 @@ def test_numeric_sum_matches_python(spark, payloads):
     got = [r["s"] for r in df.select(numeric_sum(parse_payload("v")).alias("s")).collect()]
     for p, s in zip(payloads, got):
         values = [python_number(v) for v in p.values()]
-        want = sum((v for v in values if v is not None), 0.0)
+        want = 0.0
+        for v in values:
+            if v is not None:
+                want += v
         if math.isnan(want):
             assert math.isnan(s)
         else:
