@@ -69,7 +69,10 @@ def numeric(pairs, exclude=()):
         last[k] = v
     values = [number(v) for k, v in last.items() if k not in exclude]
     values = [v for v in values if v is not None]
-    return sum(values, 0.0), len(values)
+    total = 0.0
+    for v in values:
+        total += v
+    return total, len(values)
 
 
 @pytest.fixture(scope="module")
