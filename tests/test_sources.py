@@ -155,3 +155,13 @@ def test_top_categories_from_csv_exports(spark, sf0001, scratch):
         warnings.simplefilter("always")
         assert shop.top_categories_from_csv(spark, f"{scratch}/partial") is None
     assert len(caught) == 1
+
+
+def test_spread_only_repartitions_narrow_inputs(spark, scratch):
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert tables.spread(wide) is wide
+    spark.range(0, 1000).coalesce(1).write.parquet(f"{scratch}/one")
+    narrow = spark.read.parquet(f"{scratch}/one")
+    spread_out = tables.spread(narrow)
+    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_out.count() == 1000
