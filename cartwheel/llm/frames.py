@@ -90,6 +90,12 @@ def unpacked(cells: pa.ChunkedArray | list, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(cells), dtype)
 
 
+def lists(column: pa.Array) -> tuple[list[int], pa.Array]:
+    """Offsets and values of a list column, so that row i owns values[offsets[i]:offsets[i + 1]]."""
+    ends = np.cumsum([0, *(n or 0 for n in pc.list_value_length(column).to_pylist())])
+    return ends.tolist(), column.flatten()
+
+
 def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``length`` places lie in any [start, end)."""
     steps = np.bincount(starts, minlength=length + 1)[: length + 1].astype(np.int64)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.frames import count_groups, covered, packed_rows, stored, text_blocks, texts, unpacked
+from cartwheel.llm.frames import count_groups, covered, lists, packed_rows, stored, text_blocks, texts, unpacked
 
 GRAM = 16
 CHUNK = 1 << 20
@@ -214,45 +214,42 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc
         twin = np.zeros(len(heads), bool)
         twin[1:] = new["anchors"][heads[1:]] == new["anchors"][heads[:-1]]
         unsure = heads[twin | np.append(twin[1:], False)]
-        out = []
-        for flag, parts in ((True, [done, {k: v[again] for k, v in new.items()}]), (False, [{k: v[unsure] for k, v in new.items()}])):
-            cells = {k: np.concatenate([p[k] for p in parts]) for k in ("docs", "starts", "sizes", "anchors")}
-            doc = cells.pop("docs")
-            out.append(packed_rows(doc, cells, settled=flag))
-        return pa.Table.from_batches(out).rename_columns(["owner", "settled", "starts", "sizes", "anchors"])
+        parts = [done, {k: v[again] for k, v in new.items()}, {k: v[unsure] for k, v in new.items()}]
+        cells = {k: np.concatenate([p[k] for p in parts]) for k in ("docs", "starts", "sizes", "anchors")}
+        n_settled = len(done["docs"]) + int(again.sum())
+        return pa.table({"owner": cells["docs"], "settled": np.arange(len(cells["docs"])) < n_settled,
+                         "start": cells["starts"], "size": cells["sizes"], "anchor": cells["anchors"].view(np.int64)})
 
     marks = stored(
         known.mapInArrow(send, "group long, late boolean, docs binary, starts binary, sizes binary,"
                                " anchors binary, contents binary")
         .groupBy("group").applyInArrow(
-            settle, "owner long, settled boolean, starts binary, sizes binary, anchors binary"),
+            settle, "owner long, settled boolean, start long, size int, anchor long"),
         "stretches",
     )
-    spans = ["starts", "sizes"]
     unsure = marks.filter("not settled").groupBy(F.col("owner").alias("doc_id")).agg(
-        *(F.collect_list(c).alias(c) for c in (*spans, "anchors")))
-    volume = marks.filter("not settled").agg(F.sum(F.octet_length("sizes"))).first()[0] or 0
-    shards = 1 + volume // 4 * 150 // (2 * shard_bytes)
+        F.collect_list(F.struct("start", "size", "anchor")).alias("spans"))
+    volume = marks.filter("not settled").agg(F.sum("size")).first()[0] or 0
+    shards = 1 + volume // (2 * shard_bytes)
+
+    def spans_of(part):
+        ends, spans = lists(part.column("spans"))
+        return ends, [spans.field(i).to_numpy(zero_copy_only=False) for i in range(spans.type.num_fields)]
 
     def cut(batches):
         for part in text_blocks(batches):
-            columns = [part.column(c).to_pylist() for c in ("doc_id", "text", *spans, "anchors")]
-            out = {"docs": [], "starts": [], "sizes": [], "data": []}
-            shard = []
-            for doc, text, starts, sizes, anchors in zip(*columns):
-                starts, sizes = unpacked(starts, np.int64), unpacked(sizes, np.int32)
-                shard.append((unpacked(anchors, np.uint64) % np.uint64(shards)).astype(np.int64))
-                out["docs"].append(np.full(len(starts), doc))
-                out["starts"].append(starts)
-                out["sizes"].append(sizes)
-                out["data"] += [text[a : a + b] for a, b in zip(starts.tolist(), sizes.tolist())]
-            shard = np.concatenate(shard)
+            ends, (starts, sizes, anchors) = spans_of(part)
+            doc = np.repeat(part.column("doc_id").to_numpy(), np.diff(ends))
+            cells = []
+            for text, a, b in zip(part.column("text").to_pylist(), ends, ends[1:]):
+                cells += [text[x : x + n] for x, n in zip(starts[a:b].tolist(), sizes[a:b].tolist())]
+            shard = (anchors.view(np.uint64) % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
-            data = [out["data"][i] for i in order]
-            batch = packed_rows(shard, {k: np.concatenate(out[k]) for k in ("docs", *spans)})
+            data = [cells[i] for i in order]
+            batch = packed_rows(shard, {"docs": doc, "starts": starts, "sizes": sizes})
             ends = np.cumsum([len(x) // 4 for x in batch.column("sizes").to_pylist()])
-            cells = [b"".join(data[a:b]) for a, b in zip(np.append(0, ends[:-1]), ends)]
-            yield batch.append_column("data", pa.array(cells, pa.binary()))
+            joined = [b"".join(data[a:b]) for a, b in zip(np.append(0, ends[:-1]), ends)]
+            yield batch.append_column("data", pa.array(joined, pa.binary()))
 
     def compare(table: pa.Table) -> pa.Table:
         doc, start = unpacked(table.column("docs"), np.int64), unpacked(table.column("starts"), np.int64)
@@ -276,26 +273,31 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc
         late = np.zeros(len(piece), bool)
         for spots, flags in zip(where, repeated_starts(parts, size)):
             late[spots] = flags
-        begins = (start[piece] + offset)[late]
-        batch = packed_rows(doc[piece][late], {"starts": begins, "sizes": np.full(len(begins), size, np.int32)})
-        return pa.Table.from_batches([batch]).rename_columns(["owner", *spans])
+        spots = np.flatnonzero(late)  # neighbours in one stretch join into one span
+        first = np.ones(len(spots), bool)
+        first[1:] = (np.diff(spots) != 1) | (np.diff(piece[spots]) != 0)
+        heads = np.flatnonzero(first)
+        wide = np.diff(np.append(heads, len(spots))) + size - 1
+        spots = spots[heads]
+        return pa.table({"owner": doc[piece[spots]], "start": start[piece[spots]] + offset[spots],
+                         "size": wide.astype(np.int32)})
 
     compared = stored(
         known.join(unsure, "doc_id")
         .mapInArrow(cut, "group long, docs binary, starts binary, sizes binary, data binary")
-        .groupBy("group").applyInArrow(compare, "owner long, starts binary, sizes binary"),
+        .groupBy("group").applyInArrow(compare, "owner long, start long, size int"),
         "suffixes",
     )
 
     def remove(batches):
         for part in text_blocks(batches):
             out = []
-            for text, starts, sizes in zip(*(part.column(c).to_pylist() for c in ("text", *spans))):
+            ends, (starts, sizes) = spans_of(part)
+            for text, a, b in zip(part.column("text").to_pylist(), ends, ends[1:]):
                 spans_here = 0
                 n_bytes = len(text)
-                if starts:
-                    starts = unpacked(starts, np.int64)
-                    gone = covered(n_bytes, starts, starts + unpacked(sizes, np.int32))
+                if a < b:
+                    gone = covered(n_bytes, starts[a:b], starts[a:b] + sizes[a:b])
                     spans_here = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                     text = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 out.append((text, n_bytes, n_bytes - len(text), spans_here))
@@ -305,8 +307,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc
                 ["doc_id", "content", "n_bytes", "n_removed", "n_spans"])
 
     found = (
-        marks.filter("settled").select("owner", *spans).unionByName(compared)
-        .groupBy(F.col("owner").alias("doc_id")).agg(*(F.collect_list(c).alias(c) for c in spans))
+        marks.filter("settled").select("owner", "start", "size").unionByName(compared)
+        .groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     )
     return rows.join(found, "doc_id", "left").mapInArrow(
         remove, "doc_id long, content binary, n_bytes long, n_removed long, n_spans long")
