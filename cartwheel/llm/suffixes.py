@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.frames import count_groups, covered, lists, packed_rows, stored, text_blocks, texts, unpacked
 
-GRAM = 16
+#: Bytes of the grams that anchor strings; shorter ones tie more text together by chance.
+GRAM = 32
 CHUNK = 1 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Random odd codes of the 256 byte values, so that hashes do not depend on alphabet order.
@@ -86,7 +87,7 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     key = np.zeros(n, np.uint64)
     for k in range(known):
         key = (key << np.uint64(8)) | padded[k : k + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     fresh = np.diff(key[order], prepend=~key[order[:1]]) != 0
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
@@ -98,11 +99,11 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
             break
         step = min(known, depth - known)
         members = order[tied]
-        ahead = rank[np.minimum(members + step, n)] + 1
-        again = np.lexsort((ahead, group[tied]))
-        members, ahead, old = members[again], ahead[again], group[tied]
-        order[tied] = members
-        fresh[tied[1:]] = (old[1:] != old[:-1]) | (ahead[1:] != ahead[:-1])
+        both = group[tied] * (n + 1) + rank[np.minimum(members + step, n)] + 1
+        again = np.argsort(both)
+        both = both[again]
+        order[tied] = members[again]
+        fresh[tied[1:]] = both[1:] != both[:-1]
         group = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
         rank[order] = group
         known += step
@@ -114,46 +115,33 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     return order[picked], same
 
 
-def repeated_starts(shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], size: int) -> list[np.ndarray]:
-    """For each shard, which of its strings also start earlier, in it or another shard.
+def repeated_starts(shards: list[tuple[np.ndarray, np.ndarray]], size: int) -> list[np.ndarray]:
+    """For each shard, which of its strings also start earlier, in it or a shard before it.
 
-    A shard is (data, starts, age); among equal strings the smallest age stays.
-    Each shard has its own suffix array; its distinct strings, being sorted,
-    are found in those of the shards before it by binary search.
+    A shard is (data, starts), both in the order of the corpus. Each has its own
+    suffix array; its distinct strings, being sorted, are looked up in those of
+    the shards before it by binary search.
     """
-    late = [np.zeros(len(starts), bool) for _, starts, _ in shards]
-    before: list[tuple[int, np.ndarray, np.ndarray]] = []
-    for which, (data, starts, age) in enumerate(shards):
-        if not len(starts):
-            continue
-        number = np.zeros(len(data), np.int64)
-        number[starts] = np.arange(len(starts))
+    late, before = [], []
+    for data, starts in shards:
         order, same = suffix_order(data, starts, size)
-        members = number[order]
         cuts = np.flatnonzero(~same)
-        run = np.cumsum(~same) - 1
-        oldest = np.minimum.reduceat(age[members], cuts)
-        late[which][members] = age[members] > oldest[run]
-        if len(shards) == 1:
-            break
-        by_age = np.lexsort((age[members], run))
-        heads = members[by_age[cuts]]
-        strings = np.lib.stride_tricks.sliding_window_view(data, size)[starts[heads]]
-        strings = np.ascontiguousarray(strings).view(f"S{size}").ravel()
-        for other, theirs, owners in before:
-            at = np.minimum(np.searchsorted(theirs, strings), len(theirs) - 1)
-            both = np.flatnonzero(theirs[at] == strings)
-            mine, yours = heads[both], owners[at[both]]
-            newer = age[mine] > shards[other][2][yours]
-            late[which][mine[newer]] = True
-            older = age[mine] < shards[other][2][yours]
-            late[other][yours[older]] = True
-        before.append((which, strings, heads))
+        firsts = np.minimum.reduceat(order, cuts) if len(cuts) else order
+        old = np.ones(len(data), bool)
+        old[firsts] = False
+        if len(shards) > 1 and len(firsts):
+            strings = np.lib.stride_tricks.sliding_window_view(data, size)[firsts]
+            strings = np.ascontiguousarray(strings).view(f"S{size}").ravel()
+            for known in before:
+                at = np.minimum(np.searchsorted(known, strings), len(known) - 1)
+                old[firsts[known[at] == strings]] = True
+            before.append(strings)
+        late.append(old[starts])
     return late
 
 
 def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_col: str = "text",
-                            group_size: int = 500_000, shard_bytes: int = 4 << 20) -> DataFrame:
+                            group_size: int = 500_000, shard_bytes: int = 2 << 20) -> DataFrame:
     """(doc_id, content, n_bytes, n_removed, n_spans): texts without earlier byte strings.
 
     Texts are UTF-8 bytes. A byte goes when a string of ``size`` bytes around it
@@ -230,7 +218,7 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc
     unsure = marks.filter("not settled").groupBy(F.col("owner").alias("doc_id")).agg(
         F.collect_list(F.struct("start", "size", "anchor")).alias("spans"))
     volume = marks.filter("not settled").agg(F.sum("size")).first()[0] or 0
-    shards = 1 + volume // (2 * shard_bytes)
+    shards = 1 + volume // shard_bytes
 
     def spans_of(part):
         ends, spans = lists(part.column("spans"))
@@ -256,23 +244,20 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc
         length = unpacked(table.column("sizes"), np.int32).astype(np.int64)
         data = unpacked(table.column("data"), np.uint8)
         heads = np.cumsum(length) - length
-        pieces = np.flatnonzero(np.diff(heads // shard_bytes, prepend=-1))
-        parts, where = [], []
-        inner = length - size + 1
+        order = np.lexsort((start, doc))
+        order = order[(np.diff(doc[order], prepend=doc[order[:1]] - 1) != 0) | (np.diff(start[order], prepend=-1) != 0)]
+        doc, start, length = doc[order], start[order], length[order]
+        data = np.concatenate([data[a : a + n] for a, n in zip(heads[order].tolist(), length.tolist())])
+        heads = np.cumsum(length) - length
+        inner = length - size + 1  # strings that start in each stretch
         piece = np.repeat(np.arange(len(doc)), inner)
         offset = np.arange(len(piece)) - np.repeat(np.cumsum(inner) - inner, inner)
-        order = np.lexsort((start[piece] + offset, doc[piece]))
-        tied = (np.diff(doc[piece][order], prepend=-1) != 0) | (np.diff((start[piece] + offset)[order], prepend=-1) != 0)
-        age = np.empty(len(piece), np.int64)  # the order of strings in the corpus: by document, then by start
-        age[order] = np.cumsum(tied)
-        for a, b in zip(pieces, np.append(pieces[1:], len(doc))):
-            mine = (piece >= a) & (piece < b)
-            last = heads[b - 1] + length[b - 1]
-            parts.append((data[heads[a] : last], heads[piece[mine]] + offset[mine] - heads[a], age[mine]))
-            where.append(np.flatnonzero(mine))
-        late = np.zeros(len(piece), bool)
-        for spots, flags in zip(where, repeated_starts(parts, size)):
-            late[spots] = flags
+        cuts = np.flatnonzero(np.diff(heads // (2 * shard_bytes), prepend=-1))
+        shards = []
+        for a, b in zip(cuts, np.append(cuts[1:], len(doc))):
+            mine = slice(*np.searchsorted(piece, [a, b]))
+            shards.append((data[heads[a] : heads[b - 1] + length[b - 1]], heads[piece[mine]] + offset[mine] - heads[a]))
+        late = np.concatenate(repeated_starts(shards, size))
         spots = np.flatnonzero(late)  # neighbours in one stretch join into one span
         first = np.ones(len(spots), bool)
         first[1:] = (np.diff(spots) != 1) | (np.diff(piece[spots]) != 0)
