@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.llm.frames import covered, text_blocks, texts
 
@@ -21,7 +22,7 @@ WORD_BYTES = bytes(
     c if c >= 128 or chr(c).isalnum() and not chr(c).isupper() else ord(chr(c).lower()) if chr(c).isupper() else 32
     for c in range(256)
 )
-MATCH = "item_id string, start long, length long"
+MATCH = "item_id: string, start: long, length: long"
 
 
 def item_words(text: bytes) -> list[bytes]:
@@ -104,7 +105,7 @@ class Suffixes:
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, id_col: str = "doc_id",
                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-                      block_bytes: int = 4 << 20) -> DataFrame:
+                      block_bytes: int = 4 << 20, keep_row: bool = False) -> DataFrame:
     """(doc_id, n_words, n_hit, matches): verbatim benchmark passages in every document.
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
@@ -112,7 +113,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
     that a document shares with an item over at least ``window`` words, or over
     the whole of a shorter item; ``n_hit`` counts the words inside them. Null
     and empty texts have no words, items without words match nothing, a null
-    item id reads as empty text, and repeated rows are each reported. Other
+    item id reads as empty text, and repeated rows are each reported.
+    ``keep_row`` adds the whole input row as the struct ``row``; otherwise other
     columns are not read.
 
     Benchmark items travel to the tasks in blocks of about ``block_bytes``, one
@@ -124,7 +126,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
     )
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // block_bytes
-    schema = f"doc_id long, text binary, n_words long, n_hit long, matches array<struct<{MATCH.replace(' ', ':').replace(',:', ',')}>>"
+    out = texts(docs, id_col, text_col, keep_row)
+    schema = T.StructType([*out.schema[:2], *T.StructType.fromDDL(f"n_words long, n_hit long, matches array<struct<{MATCH}>>"),
+                           *out.schema[2:]])
     kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int64()), ("length", pa.int64())]))
 
     def search(suffixes, earlier: bool, last: bool):
@@ -143,13 +147,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
                         hit[i] = int(covered(len(words[i]), starts, starts + sizes).sum())
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"),
-                    pa.nulls(len(words), pa.binary()) if last else part.column("text"),
+                    pa.array([b""] * len(words)) if last else part.column("text"),
                     pa.array([len(w) for w in words], pa.int64()), pa.array(hit, pa.int64()),
                     pa.array([[dict(zip(("item_id", "start", "length"), m)) for m in spans] for spans in found], kind),
-                ], ["doc_id", "text", "n_words", "n_hit", "matches"])
+                    *([part.column("row")] if keep_row else []),
+                ], schema.names)
         return run
 
-    out = texts(docs, id_col, text_col)
     for block in range(blocks):
         mine = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
         suffixes = docs.sparkSession.sparkContext.broadcast(Suffixes([(r.item, bytes(r.text)) for r in mine], window))

@@ -38,11 +38,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id long, text binary): UTF-8 texts by document, null texts as empty."""
+def texts(docs: DataFrame, id_col: str, text_col: str, keep_row: bool = False) -> DataFrame:
+    """(doc_id long, text binary): UTF-8 texts by document, null texts as empty.
+
+    ``keep_row`` adds the whole row as the struct ``row``, so that other columns
+    pass through an operator whatever their names.
+    """
+    row = [F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")] if keep_row else []
     return docs.select(
         F.col(f"`{id_col}`").cast("long").alias("doc_id"),
         F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary").alias("text"),
+        *row,
     )
 
 

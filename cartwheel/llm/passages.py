@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cartwheel.llm.frames import count_groups, covered, packed_rows, stored, text_blocks, texts, unpacked
+from cartwheel.llm.frames import count_groups, covered, lists, packed_rows, stored, text_blocks, texts, unpacked
 
 #: Multiplier of the rolling hash; arithmetic is modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -89,24 +89,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
         key, owner = hashes[0][order], owners[0][order]
         new = np.diff(key, prepend=key[:1] ^ np.uint64(1)) != 0
         repeated = owner > owner[np.flatnonzero(new)][np.cumsum(new) - 1] if len(key) else new
-        out = packed_rows(np.concatenate([owner[repeated], owners[1]]),
-                          {"hashes": np.concatenate([key[repeated], hashes[1]])})
-        return pa.Table.from_batches([out]).rename_columns(["owner", "hashes"])
+        return pa.table({"owner": np.concatenate([owner[repeated], owners[1]]),
+                         "hash": np.concatenate([key[repeated], hashes[1]]).view(np.int64)})
 
     marks = stored(
         known.mapInArrow(send, "group long, late boolean, hashes binary, owners binary")
-        .groupBy("group").applyInArrow(count, "owner long, hashes binary"),
+        .groupBy("group").applyInArrow(count, "owner long, hash long"),
         "passages",
     )
 
     def remove(batches):
         for part in text_blocks(batches):
             out = []
-            for text, cells in zip(part.column("text").to_pylist(), part.column("found").to_pylist()):
+            ends, hashes = lists(part.column("found"))
+            hashes = hashes.to_numpy(zero_copy_only=False).view(np.uint64)
+            for text, a, b in zip(part.column("text").to_pylist(), ends, ends[1:]):
                 words = text.split()
                 gone = np.zeros(len(words), bool)
-                if cells:
-                    starts = np.flatnonzero(np.isin(window_hashes(words, window), unpacked(cells, np.uint64)))
+                if a < b:
+                    starts = np.flatnonzero(np.isin(window_hashes(words, window), hashes[a:b]))
                     gone = covered(len(words), starts, starts + window)
                 kept = [w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words
                 out.append((b" ".join(kept), len(words), int(gone.sum())))
@@ -115,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
                 "doc_id": part.column("doc_id"), "text": pa.array(kept, pa.binary()),
                 "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())})
 
-    found = marks.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("hashes").alias("found"))
+    found = marks.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list("hash").alias("found"))
     return (
         rows.join(found, "doc_id", "left")
         .mapInArrow(remove, "doc_id long, text binary, n_words long, n_removed long")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import contamination, pages, passages, pieces, rules, secrets, suffixes, tokens
+from cartwheel.llm import contamination, neardups, neighbours, pages, passages, pieces, rules, secrets, suffixes, tokens
 from cartwheel.session import work_folder
 
 
@@ -40,11 +40,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles."""
+    return neardups.near_duplicates(table(spark, folder, "documents"), size=3, percent=85)
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact token counts of every document, and which exceed 1024 tokens."""
     return tokens.over_limit(tokens.count_tokens(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json")))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of every document, learnt outside the held-out third of the labels."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = neighbours.fit_neighbours(docs, table(spark, folder, "labels").filter(~held_out))
+    return neighbours.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return pages.extract_articles(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
