@@ -85,6 +85,48 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component, n, shingle): the rarest shingles of each set, enough to meet any similar set.
+
+    Two sets that share ``percent`` of their union share one of the first
+    n - ceil(n * percent / 100) + 1 shingles of each, in any order common to
+    all. Frequent shingles come last in the order here, so passages that many
+    documents hold bring none of them together. Frequencies are counted in a
+    fixed number of cells, which fits in every task.
+    """
+    cells = 1 << 16
+    shift = np.uint64(48)
+
+    def count(batches):
+        total = np.zeros(cells, np.int64)
+        for part in batches:
+            for cell in part.column("hashes").to_pylist():
+                np.add.at(total, (np.frombuffer(cell, np.uint64) >> shift).astype(np.int64), 1)
+        yield pa.RecordBatch.from_pydict({"cell": np.arange(cells), "n": total})
+
+    counted = sets.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    frequency = np.zeros(cells, np.int64)
+    for row in counted:
+        frequency[row["cell"]] = row["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+
+    def first(batches):
+        for part in batches:
+            picked = []
+            for cell in part.column("hashes").to_pylist():
+                hashes = np.frombuffer(cell, np.uint64)
+                n = len(hashes)
+                order = np.lexsort((hashes, shared.value[(hashes >> shift).astype(np.int64)]))
+                picked.append(hashes[order[: n - -(-n * percent // 100) + 1]])
+            counts = np.array([len(p) for p in picked])
+            sizes = np.array([len(c) // 8 for c in part.column("hashes").to_pylist()])
+            yield pa.RecordBatch.from_pydict({
+                "node": np.repeat(part.column("node").to_numpy(), counts), "component": np.repeat(part.column("component").to_numpy(), counts),
+                "n": np.repeat(sizes, counts), "shingle": np.concatenate(picked).view(np.int64)})
+
+    return sets.select("node", "hashes", "component").mapInArrow(first, "node long, component long, n long, shingle long")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): groups of near-duplicate documents.
@@ -98,8 +140,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     sharing an id are one document. Other columns are not read.
 
     Documents with equal sets are one class from the start, so copies cost one
-    row. In each band, members are compared with the smallest one; only members
-    that stay outside its component are compared with the others.
+    row. In each band, members are compared with the smallest one; members that
+    stay in different components are compared if they share a rare shingle.
     """
     threshold = percent / 100
     bands = band_count(threshold)
@@ -163,9 +205,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
             pairs.join(one, "a").join(two, "b")
             .filter((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                     & plausible("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b"), "pairs")
-        wanted = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
-        sets = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, "node long, hashes binary"), "sets")
-        left, right = (sets.select(F.col("node").alias(c), F.col("hashes").alias(f"set_{c}")) for c in ("a", "b"))
+        left, right = (full.select(F.col("node").alias(c), F.col("hashes").alias(f"set_{c}")) for c in ("a", "b"))
         return stored(likely.join(left, "a").join(right, "b").filter(similar("set_a", "set_b")).select("a", "b"), "links")
 
     def placed(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -175,6 +215,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
             pairs = pairs.join(group, c, "left").withColumn(f"in_{c}", F.coalesce(f"in_{c}", c))
         return pairs
 
+    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
+    full = stored(rows.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets, "node long, hashes binary"), "sets")
+
     # First each document with its smallest neighbour in any band, then with the others it is not yet joined to.
     pairs = shared.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     first = pairs.groupBy("a").agg(F.min("b").alias("b"))
@@ -182,11 +225,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     groups = components(links)
     links = links.unionByName(verified(placed(pairs.join(first, ["a", "b"], "left_anti"), groups).filter("in_a <> in_b").select("a", "b")))
     groups = components(links)
-    # Members outside their hub's component are compared with all other members that they are not joined to.
-    inside = stored(placed(shared.select("band", F.col("node").alias("a"), F.col("hub").alias("b")), groups), "inside")
-    outside = inside.filter("in_a <> in_b").select("band", F.col("a").alias("x"), F.col("in_a").alias("in_x"))
-    rest = outside.join(inside.filter("a <> b").select("band", "a", "in_a"), "band").filter("x <> a and in_x <> in_a")
-    rest = rest.select(F.least("x", "a").alias("a"), F.greatest("x", "a").alias("b")).distinct()
+    # Where a band still holds several components, a link between them needs a shared rare shingle.
+    inside = placed(shared.select("band", F.col("node").alias("a"), F.col("hub").alias("b")), groups)
+    mixed = inside.groupBy("band").agg(F.min("in_a").alias("low"), F.max("in_a").alias("high")).filter("low < high")
+    still_open = stored(inside.join(mixed, "band").select(F.col("a").alias("node"), F.col("in_a").alias("component")).distinct(), "open")
+    rare = stored(rare_shingles(full.join(still_open, "node"), percent), "rare")
+    split = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    rare = rare.join(split.select("shingle"), "shingle")
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n")))
+    close = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
+    rest = rare.join(other, "shingle").filter((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")) & close)
+    rest = rest.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
     more = verified(rest)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
