@@ -14,6 +14,9 @@ from collections.abc import Callable
 
 import ahocorasick
 
+INFINITE = float("inf")
+Edge = list[tuple[str, float]]
+
 
 class PrefixTable:
     """Prefix tables for one vocabulary.
@@ -26,42 +29,83 @@ class PrefixTable:
     def __init__(self, pieces: list[str], rank: Callable[[str, str], float | None], remembered: int = 1_000_000):
         self.rank, self.remembered = rank, remembered
         self.pairs: dict[tuple[str, str], bool] = {}
+        self.tokens_grown: dict[str, tuple[list[str], Edge, Edge, bool]] = {}
         self.automaton = ahocorasick.Automaton()
         for piece in pieces:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
 
-    def merged(self, text: str) -> list[str]:
-        """The tokens of a short text by repeated merging, leftmost best pair first."""
-        parts = list(text)
+    def merged(self, text: str) -> tuple[list[str], Edge, Edge, bool]:
+        """A short text merged leftmost best pair first, and how its two ends grew.
+
+        Each end is a list of (token, rank of the merge that takes it in). The
+        flag says whether merges came in the order of their ranks.
+        """
+        parts, left, right, ordered, latest = list(text), [], [], True, -INFINITE
         ranks = [self.rank(a, b) for a, b in zip(parts, parts[1:])]
-        while True:
-            best = min((r for r in ranks if r is not None), default=None)
-            if best is None:
-                return parts
+        while (best := min((r for r in ranks if r is not None), default=None)) is not None:
             i = ranks.index(best)
+            ordered, latest = ordered and best > latest or best == latest and parts[i] != parts[i + 1], best
+            if i == 0:
+                left.append((parts[0], best))
+            if i == len(parts) - 2:
+                right.append((parts[-1], best))
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
             del ranks[i]
             if i:
                 ranks[i - 1] = self.rank(parts[i - 1], parts[i])
             if i < len(ranks):
                 ranks[i] = self.rank(parts[i], parts[i + 1])
+        return parts, [*left, (parts[0], INFINITE)], [*right, (parts[-1], INFINITE)], ordered
 
-    def compatible(self, left: str, right: str) -> bool:
-        """Whether ``right`` may follow ``left``, which is empty at the start."""
-        known = self.pairs.get((left, right))
+    def grown(self, token: str) -> tuple[list[str], Edge, Edge, bool]:
+        known = self.tokens_grown.get(token)
         if known is None:
-            if len(self.pairs) >= self.remembered:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self.merged(left + right) == ([left, right] if left else [right])
+            known = self.tokens_grown[token] = self.merged(token)
         return known
 
+    def compatible(self, left: str, right: str) -> bool:
+        """Whether ``right`` may follow ``left``, which is empty at the start.
+
+        The two are incompatible if a merge across their seam comes before the
+        merges that take in the tokens on its two sides.
+        """
+        parts, ahead, _, ordered = self.grown(right)
+        if len(parts) > 1 or not left:
+            return len(parts) == 1
+        parts, _, behind, also = self.grown(left)
+        if len(parts) > 1:
+            return False
+        if not (ordered and also):
+            return self.merged(left + right)[0] == [left, right]
+        i = j = 0
+        while True:
+            (a, until_a), (b, until_b) = behind[i], ahead[j]
+            across = self.rank(a, b)
+            if across is not None and across < until_a and across <= until_b:
+                return False
+            if until_a == until_b == INFINITE:
+                return True
+            if until_a <= until_b:
+                i += 1
+            else:
+                j += 1
+
     def last_tokens(self, text: str) -> list[str]:
         """The last token of every prefix; empty for the empty one and after unknown characters."""
-        last = [""] * (len(text) + 1)
-        for end, piece in self.automaton.iter(text):
-            if not last[end + 1] and self.compatible(last[end + 1 - len(piece)], piece):
-                last[end + 1] = piece
+        last, pairs = [""] * (len(text) + 1), self.pairs
+        for end, (piece, size) in self.automaton.iter(text):
+            end += 1
+            if last[end]:
+                continue
+            pair = last[end - size], piece
+            fits = pairs.get(pair)
+            if fits is None:
+                if len(pairs) >= self.remembered:
+                    pairs.clear()
+                fits = pairs[pair] = self.compatible(*pair)
+            if fits:
+                last[end] = piece
         return last
 
     def tokens(self, text: str) -> list[str]:

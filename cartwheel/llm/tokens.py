@@ -36,17 +36,17 @@ class TokenCounter(dict):
         spec = json.loads(model)
         ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(spec["model"]["merges"])}
         self.table = PrefixTable(list(spec["model"]["vocab"]), lambda a, b: ranks.get((a, b)))
-        self.letters, self.remembered = byte_letters(), remembered
+        self.letters, self.remembered = dict(enumerate(byte_letters())), remembered
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
 
     def spelled(self, piece: str) -> str:
-        return "".join(map(self.letters.__getitem__, piece.encode()))
+        return piece.encode().decode("latin-1").translate(self.letters)
 
     def __missing__(self, stretch: str) -> int:
         if len(self) >= self.remembered:
             self.clear()
-        count = self[stretch] = sum(self.table.counts(self.spelled(p))[-1] for p in SPLIT.findall(stretch))
+        count = self[stretch] = sum(len(self.table.tokens(self.spelled(p))) for p in SPLIT.findall(stretch))
         return count
 
     def parts(self, text: str) -> list[str]:
