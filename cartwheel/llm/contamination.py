@@ -69,10 +69,11 @@ class Suffixes:
         codes[:total] = np.fromiter(map(self.number.get, chain.from_iterable(words), repeat(0)), np.uint32, total)
         ends = np.cumsum(counts)
         # A suffix can only match as far as all its words are benchmark words of its own document.
-        stops = np.union1d(np.flatnonzero(codes[:total] == 0), ends)
-        reach = stops[np.searchsorted(stops, np.arange(total))]
+        stops = np.union1d(np.flatnonzero(codes[:total] == 0), [*ends, total])
+        reach = stops[np.searchsorted(stops, np.arange(total), "right")]
         owner = np.repeat(np.arange(len(words)), counts)
         reach = np.minimum(reach, ends[owner]) - np.arange(total)
+        reach[codes[:total] == 0] = 0
         at = np.flatnonzero(reach >= self.shortest)
         if not len(at):
             return found

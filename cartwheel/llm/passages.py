@@ -72,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
             if late.any():
                 spot = np.full(late.sum(), int(hashes[0] % np.uint64(groups)))
                 yield packed_rows(spot, {"hashes": hashes[late], "owners": owner[late]}, late=True)
-            sent, owner = hashes[new], first[np.cumsum(new) - 1][new]
+            sent, owner = hashes[new], first[new]
             by_doc = np.argsort(owner, kind="stable")  # long equal runs pack well
             sent, owner = sent[by_doc], owner[by_doc]
             yield packed_rows((sent % np.uint64(groups)).astype(np.int64),

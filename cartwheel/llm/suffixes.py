@@ -188,23 +188,28 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc
     kinds = {"docs": np.int64, "starts": np.int64, "sizes": np.int32, "anchors": np.uint64, "contents": np.uint64}
 
     def settle(table: pa.Table) -> pa.Table:
-        late = table.column("late").to_numpy()
+        settled = table.column("late").to_numpy()
         done, new = ({k: unpacked(t.column(k), v) for k, v in kinds.items()}
-                     for t in (table.filter(pa.array(late)), table.filter(pa.array(~late))))
+                     for t in (table.filter(pa.array(settled)), table.filter(pa.array(~settled))))
         order = np.lexsort((new["starts"], new["docs"], new["contents"], new["anchors"]))
         new = {k: v[order] for k, v in new.items()}
         n = len(order)
         shared, again = np.zeros(n, bool), np.zeros(n, bool)
         shared[1:] = new["anchors"][1:] == new["anchors"][:-1]
         again[1:] = shared[1:] & (new["contents"][1:] == new["contents"][:-1])
+        if n:  # a repeated row is not an earlier place
+            first = np.maximum.accumulate(np.where(again, 0, np.arange(n)))
+            late = again & ((new["docs"] > new["docs"][first]) | (new["starts"] > new["starts"][first]))
+        else:
+            late = again
         # Equal stretches: all but the first go. First ones whose anchor has other stretches are compared.
         heads = np.flatnonzero(~again)
         twin = np.zeros(len(heads), bool)
         twin[1:] = new["anchors"][heads[1:]] == new["anchors"][heads[:-1]]
         unsure = heads[twin | np.append(twin[1:], False)]
-        parts = [done, {k: v[again] for k, v in new.items()}, {k: v[unsure] for k, v in new.items()}]
+        parts = [done, {k: v[late] for k, v in new.items()}, {k: v[unsure] for k, v in new.items()}]
         cells = {k: np.concatenate([p[k] for p in parts]) for k in ("docs", "starts", "sizes", "anchors")}
-        n_settled = len(done["docs"]) + int(again.sum())
+        n_settled = len(done["docs"]) + int(late.sum())
         return pa.table({"owner": cells["docs"], "settled": np.arange(len(cells["docs"])) < n_settled,
                          "start": cells["starts"], "size": cells["sizes"], "anchor": cells["anchors"].view(np.int64)})
 
