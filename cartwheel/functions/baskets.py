@@ -24,7 +24,9 @@ def _col(c) -> Column:
 
 def parse_basket(c) -> Column:
     """JSON basket text to ``array<struct<product_id:int, quantity:int, item_price:double>>``."""
-    return F.from_json(_col(c), BASKET_DDL, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    options = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    closed = _col(c).rlike(r"[\]}]\s*$")  # the reader itself overlooks text after the array
+    return F.when(closed, F.from_json(_col(c), BASKET_DDL, options))
 
 
 def basket_items(parsed) -> Column:

@@ -29,8 +29,14 @@ def message_text(value) -> Column:
 
 
 def parse_payload(text) -> Column:
-    """JSON object text to ``map<string,string>``; null when it is not an object."""
-    return F.from_json(_col(text), PAYLOAD_DDL)
+    """JSON object text to ``map<string,string>``; null when it is not exactly one object.
+
+    The text is read as the only element of an array, so that text after the
+    object does not pass unseen. Single quotes and NaN are not JSON.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{PAYLOAD_DDL}>", strict)
+    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
 
 
 def first_value(payload, key: str) -> Column:

@@ -173,29 +173,26 @@ def first_messages(envelopes: DataFrame, n: int | None = 100) -> DataFrame:
     return envelopes.orderBy("timestamp", "partition", "offset").limit(n)
 
 
-def payload_keys(envelopes: DataFrame, max_keys: int = 1000) -> list[str]:
-    """Distinct payload keys, sorted; at most ``max_keys`` reach the driver."""
+def payload_keys(envelopes: DataFrame) -> list[str]:
+    """Distinct payload keys, sorted; each becomes a column of the wide table."""
     keys = (
         envelopes.select(
             F.explode(F.map_keys(parse_payload(message_text("value")))).alias("k")
         )
         .distinct()
         .orderBy("k")
-        .limit(max_keys + 1)
         .collect()
     )
-    if len(keys) > max_keys:
-        raise ValueError(f"more than {max_keys} payload keys; pass a schema instead")
     return [r["k"] for r in keys]
 
 
-def widen_messages(envelopes: DataFrame, keys=None, max_keys: int = 1000) -> DataFrame:
+def widen_messages(envelopes: DataFrame, keys=None) -> DataFrame:
     """One text column per payload key (first value; null when absent), sorted by name.
 
     With ``keys`` None the keys are discovered from the messages. Messages
     without a payload give a row whose key columns are all null.
     """
-    names = sorted(keys) if keys is not None else payload_keys(envelopes, max_keys)
+    names = sorted(keys) if keys is not None else payload_keys(envelopes)
     parsed = envelopes.select(
         "partition", "offset", "timestamp", parse_payload(message_text("value")).alias("_json")
     )

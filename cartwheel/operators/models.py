@@ -103,17 +103,20 @@ FEATURES = tuple(f"n_{e.lower()}" for e in BROWSING_EVENTS) + ("log_events", "lo
 def session_features(events: DataFrame) -> DataFrame:
     """Per session: log counts of each browsing event, size, duration, web flag, label.
 
-    ``events`` has session_id, name (upper-cased), at (instant) and source.
+    ``events`` has session_id, name (upper-cased), at (instant) and source. Only
+    browsing feeds the features, so a booking changes nothing but the label.
     """
+    browsing = F.col("name") != "BOOKING"
+    at = F.when(browsing, F.unix_seconds("at"))
     counts = [F.log1p(F.count(F.when(F.col("name") == e, 1))).alias(f"n_{e.lower()}")
               for e in BROWSING_EVENTS]
     per_session = events.groupBy("session_id").agg(
         *counts,
-        F.log1p(F.count(F.when(F.col("name") != "BOOKING", 1))).alias("log_events"),
+        F.log1p(F.count(F.when(browsing, 1))).alias("log_events"),
         F.log1p(
-            F.coalesce(F.unix_seconds(F.max("at")) - F.unix_seconds(F.min("at")), F.lit(0))
+            F.coalesce(F.max(at) - F.min(at), F.lit(0))
         ).alias("log_duration"),
-        F.max((F.col("source") == "WEB").cast("double")).alias("web"),
+        F.max(F.when(browsing, (F.col("source") == "WEB").cast("double"))).alias("web"),
         F.max((F.col("name") == "BOOKING").cast("double")).alias("booked"),
     )
     return per_session.withColumn("web", F.coalesce("web", F.lit(0.0)))
@@ -146,7 +149,7 @@ def message_session_features(envelopes: DataFrame) -> DataFrame:
     return session_features(message_events(envelopes))
 
 
-def fit_propensity(sessions: DataFrame, reg: float = 0.01) -> PipelineModel:
+def fit_propensity(sessions: DataFrame, reg: float = 0.1) -> PipelineModel:
     """Logistic regression of 'session books' on browsing features."""
     return Pipeline(
         stages=[

@@ -108,9 +108,26 @@ def _after(offsets: dict[int, int]) -> Column:
     return known.isNull() | (F.col("offset") > known)
 
 
+def remembered_offsets(spark: SparkSession, topic: Topic, path: str) -> dict[int, int]:
+    """The latest offsets at the first call for ``path``; later calls read them from there."""
+    try:
+        rows = spark.read.parquet(path).collect()
+    except AnalysisException:
+        offsets = latest_offsets(spark, topic)
+        spark.createDataFrame(list(offsets.items()), "partition int, offset long").write.parquet(path)
+        return offsets
+    return {r["partition"]: r["offset"] for r in rows}
+
+
 def read_topic_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",
-                      max_per_trigger: int | None = None) -> DataFrame:
-    """The topic as an unbounded stream, from the earliest offset or only new messages."""
+                      max_per_trigger: int | None = None, remember: str | None = None) -> DataFrame:
+    """The topic as an unbounded stream, from the earliest offset or only new messages.
+
+    A stream that starts at the latest offsets and may be restarted names a
+    path in ``remember``: a restart then goes on from the first start's offsets
+    and the checkpoint, and misses nothing sent while it was stopped. (Kafka
+    keeps them in the checkpoint by itself.)
+    """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
     if topic.is_kafka:
@@ -124,7 +141,8 @@ def read_topic_stream(spark: SparkSession, topic: Topic, starting: str = "earlie
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     stream = reader.parquet(topic.path)
     if starting == "latest":
-        stream = stream.filter(_after(latest_offsets(spark, topic)))
+        start = remembered_offsets(spark, topic, remember) if remember else latest_offsets(spark, topic)
+        stream = stream.filter(_after(start))
     if topic.min_partitions:
         stream = stream.repartition(topic.min_partitions)
     return stream

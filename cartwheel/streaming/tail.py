@@ -32,7 +32,9 @@ class TopicTail:
 
     def start(self) -> "TopicTail":
         """Start following the topic and return immediately."""
-        envelopes = read_topic_stream(self.spark, self.topic, self.starting)
+        envelopes = read_topic_stream(
+            self.spark, self.topic, self.starting,
+            remember=f"{self.checkpoint_path.rstrip('/')}-start")
         decoded = envelopes.select(
             "partition", "offset", "timestamp", message_text("value").alias("value")
         )

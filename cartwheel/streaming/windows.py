@@ -6,9 +6,9 @@ after a restart overwrites its own folder, so the table stays exact. The
 current count of a window is the one from the highest batch that wrote it.
 Every ``compact_every`` batches the current counts are written as a snapshot
 (``<output>/_snapshots/upto=N``), so readers combine the newest snapshot with
-the batches after it instead of every batch ever written. ``lateness`` bounds
-how far behind the newest event time a message may be and still count; state
-for older windows is dropped.
+the batches after it instead of every batch ever written. Every message counts,
+however late: there is no watermark that one wrong clock could push ahead of all
+others, and state stays at one row per window and event name.
 """
 
 from __future__ import annotations
@@ -23,14 +23,11 @@ from cartwheel.operators.messages import parse_messages
 from cartwheel.sources.topics import Topic, read_topic_stream
 
 
-def window_counts(envelopes: DataFrame, lateness: str = "35 days",
-                  width: str = "1 hour") -> DataFrame:
+def window_counts(envelopes: DataFrame, width: str = "1 hour") -> DataFrame:
     """(window_start, window_end, event_name, messages) over messages with an event time."""
     parsed = parse_messages(envelopes).select(
         "event_time", first_value("json", "event_name").alias("event_name")
     ).filter(F.col("event_time").isNotNull())
-    if envelopes.isStreaming:
-        parsed = parsed.withWatermark("event_time", lateness)
     counted = parsed.groupBy(F.window("event_time", width).alias("w"), "event_name").agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -43,10 +40,9 @@ def window_counts(envelopes: DataFrame, lateness: str = "35 days",
 
 
 def start_window_counts(spark: SparkSession, topic: Topic, output_path: str,
-                        checkpoint_path: str, lateness: str = "35 days",
-                        trigger: str | None = None, compact_every: int = 100) -> StreamingQuery:
+                        checkpoint_path: str, trigger: str | None = None, compact_every: int = 100) -> StreamingQuery:
     """Start the windowed count stream, writing changed windows per micro-batch."""
-    counts = window_counts(read_topic_stream(spark, topic), lateness)
+    counts = window_counts(read_topic_stream(spark, topic))
     root = output_path.rstrip("/")
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.functions.baskets import parse_basket
 from cartwheel.functions.lenient import lenient_decimal, lenient_int, lenient_long, lenient_number
 from cartwheel.functions.payload import (
     message_text,
@@ -156,3 +157,20 @@ def test_stamping(spark):
 def test_stamping_rejects_zero_pause():
     with pytest.raises(ValueError):
         stamp_seconds("p", 0, 10, 0)
+
+
+def test_payload_is_exactly_one_json_object(spark):
+    # Invented message texts, most of them broken on purpose.
+    bad = ["{'a':1}", '{"a":1} junk', '{"a":NaN}', '{"a":1},{"b":2}', "[1]", "", None]
+    good = ['{"a":1}', ' {"a":1, "a":2} ', "{}", '{"a":{"b":[1]}}']
+    rows = spark.createDataFrame([(t,) for t in bad + good], "t string")
+    read = [r[0] for r in rows.select(parse_payload("t").isNotNull()).collect()]
+    assert read == [False] * len(bad) + [True] * len(good)
+
+
+def test_basket_with_trailing_text_or_nan_price(spark):
+    # Invented baskets, broken on purpose.
+    rows = spark.createDataFrame(
+        [("[{'product_id':1,'quantity':1,'item_price':\"NaN\"}]",), ("[{'product_id':1}] junk",)], "t string")
+    nan, junk = [r[0] for r in rows.select(parse_basket("t")).collect()]
+    assert nan[0]["item_price"] is None and junk is None

@@ -129,6 +129,38 @@ def test_tail_latest_delivers_only_new_messages(spark, envelopes, scratch):
     assert got.filter(F.col("offset") < 1000).count() == 0
 
 
+def test_tail_restart_delivers_what_was_sent_meanwhile(spark, envelopes, scratch):
+    topic = folder_topic(f"{scratch}/topic")
+    waves = [envelopes.filter("offset < 500"), envelopes.filter("offset >= 500 and offset < 1000"),
+             envelopes.filter("offset >= 1000")]
+    waves[0].write.parquet(f"{topic.path}/wave=0")
+    for i, wave in enumerate(waves[1:], 1):
+        follower = tail.TopicTail(spark, topic, f"{scratch}/out", f"{scratch}/ck", starting="latest").start()
+        try:
+            follower.catch_up()
+        finally:
+            follower.stop()
+        wave.write.parquet(f"{topic.path}/wave={i}")
+    follower = tail.TopicTail(spark, topic, f"{scratch}/out", f"{scratch}/ck", starting="latest").start()
+    try:
+        follower.catch_up()
+    finally:
+        follower.stop()
+    assert follower.read().count() == waves[1].count() + waves[2].count()
+
+
+def test_window_counts_survive_a_wrong_clock(spark, envelopes, scratch):
+    topic = folder_topic(f"{scratch}/topic")
+    ordinary = envelopes.limit(20)
+    # A made-up message dated 2100.
+    future = ordinary.limit(1).withColumn("value", F.lit('{"event_name":"A","ts":4102444800}').cast("binary"))
+    for i, wave in enumerate((future, ordinary)):
+        wave.write.parquet(f"{topic.path}/wave={i}")
+        run(windows.start_window_counts(spark, topic, f"{scratch}/out", f"{scratch}/ck", trigger="available_now"))
+    counted = windows.current_window_counts(spark, f"{scratch}/out").agg(F.sum("messages")).first()[0]
+    assert counted == windows.window_counts(future.unionByName(ordinary)).agg(F.sum("messages")).first()[0]
+
+
 def test_tail_cap(spark, envelopes, scratch):
     topic = folder_topic(f"{scratch}/topic")
     envelopes.write.parquet(topic.path)
