@@ -85,46 +85,53 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(node, component, n, shingle): the rarest shingles of each set, enough to meet any similar set.
-
-    Two sets that share ``percent`` of their union share one of the first
-    n - ceil(n * percent / 100) + 1 shingles of each, in any order common to
-    all. Frequent shingles come last in the order here, so passages that many
-    documents hold bring none of them together. Frequencies are counted in a
-    fixed number of cells, which fits in every task.
+def differences(members: DataFrame, percent: int) -> DataFrame:
+    """(hub, node, component, n, far, place, shingle): the first shingles in which each set differs from its hub.
+
+    ``members`` has (hub, node, component, with_hub, hashes, hub_hashes). Two
+    sets differ in the shingles that only one of them has in its differences
+    from a common hub, ``far`` in number. So a similar set outside the
+    component must share some of these, most of them if the hub is near. By
+    how many it must be at least, one of the first far - shared + 1 is shared
+    too, in any order common to the hub's members. Shingles that the hub lacks
+    come first, as edits seldom add the same words twice.
     """
-    cells = 1 << 16
-    shift = np.uint64(48)
-
-    def count(batches):
-        total = np.zeros(cells, np.int64)
-        for part in batches:
-            for cell in part.column("hashes").to_pylist():
-                np.add.at(total, (np.frombuffer(cell, np.uint64) >> shift).astype(np.int64), 1)
-        yield pa.RecordBatch.from_pydict({"cell": np.arange(cells), "n": total})
-
-    counted = sets.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
-    frequency = np.zeros(cells, np.int64)
-    for row in counted:
-        frequency[row["cell"]] = row["n"]
-    shared = sets.sparkSession.sparkContext.broadcast(frequency)
+    part, most = (100 - percent) / (100 + percent), (100 - percent) / percent
 
     def first(batches):
-        for part in batches:
-            picked = []
-            for cell in part.column("hashes").to_pylist():
-                hashes = np.frombuffer(cell, np.uint64)
-                n = len(hashes)
-                order = np.lexsort((hashes, shared.value[(hashes >> shift).astype(np.int64)]))
-                picked.append(hashes[order[: n - -(-n * percent // 100) + 1]])
-            counts = np.array([len(p) for p in picked])
-            sizes = np.array([len(c) // 8 for c in part.column("hashes").to_pylist()])
-            yield pa.RecordBatch.from_pydict({
-                "node": np.repeat(part.column("node").to_numpy(), counts), "component": np.repeat(part.column("component").to_numpy(), counts),
-                "n": np.repeat(sizes, counts), "shingle": np.concatenate(picked).view(np.int64)})
-
-    return sets.select("node", "hashes", "component").mapInArrow(first, "node long, component long, n long, shingle long")
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                block = batch.slice(at, 256)
+                picked, far, sizes = [], [], []
+                for own, hub, with_hub in zip(*(block.column(c).to_pylist() for c in ("hashes", "hub_hashes", "with_hub"))):
+                    a, b = np.frombuffer(own, np.uint64), np.frombuffer(hub, np.uint64)
+                    apart = np.concatenate([np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)])
+                    # Either set may be the one that is not linked with the hub.
+                    shared = (len(apart) + part * (len(b) - len(a))) / 2
+                    if not with_hub:
+                        shared = min(shared, len(apart) - most * len(a))
+                    picked.append(apart[: max(0, len(apart) - max(1, math.ceil(shared - 1e-9)) + 1)])
+                    far.append(len(apart)), sizes.append(len(a))
+                counts = np.array([len(p) for p in picked])
+                out = {c: np.repeat(block.column(c).to_numpy(), counts) for c in ("hub", "node", "component")}
+                yield pa.RecordBatch.from_pydict(out | {
+                    "n": np.repeat(sizes, counts), "far": np.repeat(far, counts),
+                    "place": np.concatenate([np.arange(n) for n in counts]), "shingle": np.concatenate(picked).view(np.int64)})
+
+    return members.mapInArrow(first, "hub long, node long, component long, n long, far long, place long, shingle long")
+
+
+def sharing_differences(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may share enough of their differences from a hub to be similar."""
+    split = apart.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    one = apart.join(split.select("hub", "shingle"), ["hub", "shingle"])
+    two = one.select("hub", "shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "far", "place")))
+    left = F.least(F.col("far") - F.col("place"), F.col("other_far") - F.col("other_place"))
+    needed = (100 + percent) * (F.col("far") + F.col("other_far")) - (100 - percent) * (F.col("n") + F.col("other_n"))
+    return one.join(two, ["hub", "shingle"]).filter(
+        (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
+        & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (2 * (100 + percent) * left >= needed)
+    ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -141,7 +148,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     Documents with equal sets are one class from the start, so copies cost one
     row. In each band, members are compared with the smallest one; members that
-    stay in different components are compared if they share a rare shingle.
+    stay in different components are compared if they differ from it alike.
     """
     threshold = percent / 100
     bands = band_count(threshold)
@@ -225,17 +232,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     groups = components(links)
     links = links.unionByName(verified(placed(pairs.join(first, ["a", "b"], "left_anti"), groups).filter("in_a <> in_b").select("a", "b")))
     groups = components(links)
-    # Where a band still holds several components, a link between them needs a shared rare shingle.
+    # Where a band still holds several components, a link between them needs shared differences from the band's hub.
     inside = placed(shared.select("band", F.col("node").alias("a"), F.col("hub").alias("b")), groups)
     mixed = inside.groupBy("band").agg(F.min("in_a").alias("low"), F.max("in_a").alias("high")).filter("low < high")
-    still_open = stored(inside.join(mixed, "band").select(F.col("a").alias("node"), F.col("in_a").alias("component")).distinct(), "open")
-    rare = stored(rare_shingles(full.join(still_open, "node"), percent), "rare")
-    split = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    rare = rare.join(split.select("shingle"), "shingle")
-    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n")))
-    close = 100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")
-    rest = rare.join(other, "shingle").filter((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")) & close)
-    rest = rest.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    still_open = inside.join(mixed, "band").filter("a <> b").select(
+        F.col("a").alias("node"), F.col("b").alias("hub"), F.col("in_a").alias("component"), F.expr("in_a = in_b").alias("with_hub")).distinct()
+    hubs = full.select(F.col("node").alias("hub"), F.col("hashes").alias("hub_hashes"))
+    apart = stored(differences(still_open.join(full, "node").join(hubs, "hub"), percent), "differences")
+    rest = sharing_differences(apart, percent)
     more = verified(rest)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
