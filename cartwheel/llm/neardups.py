@@ -232,11 +232,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     groups = components(links)
     links = links.unionByName(verified(placed(pairs.join(first, ["a", "b"], "left_anti"), groups).filter("in_a <> in_b").select("a", "b")))
     groups = components(links)
-    # Where a band still holds several components, a link between them needs shared differences from the band's hub.
+    # Where a band still holds several components, all are compared with the head of the first, which large groups
+    # tend to lie close to. Any other link between them needs shared differences from that head.
     inside = placed(shared.select("band", F.col("node").alias("a"), F.col("hub").alias("b")), groups)
-    mixed = inside.groupBy("band").agg(F.min("in_a").alias("low"), F.max("in_a").alias("high")).filter("low < high")
-    still_open = inside.join(mixed, "band").filter("a <> b").select(
-        F.col("a").alias("node"), F.col("b").alias("hub"), F.col("in_a").alias("component"), F.expr("in_a = in_b").alias("with_hub")).distinct()
+    heads = inside.groupBy("band").agg(F.min("in_a").alias("head"), F.max("in_a").alias("high")).filter("head < high")
+    still_open = stored(inside.join(heads, "band").filter("a <> head").select("a", F.col("head").alias("b")).distinct(), "open")
+    links = links.unionByName(verified(placed(still_open, groups).filter("in_a <> in_b").select("a", "b")))
+    groups = components(links)
+    still_open = placed(still_open, groups).select(
+        F.col("a").alias("node"), F.col("b").alias("hub"), F.col("in_a").alias("component"), F.expr("in_a = in_b").alias("with_hub"))
     hubs = full.select(F.col("node").alias("hub"), F.col("hashes").alias("hub_hashes"))
     apart = stored(differences(still_open.join(full, "node").join(hubs, "hub"), percent), "differences")
     rest = sharing_differences(apart, percent)
