@@ -238,14 +238,16 @@ def traffic_source_revenue(bookings: DataFrame, click_stream: DataFrame) -> Data
     """Orders and revenue per traffic source of the booking's session.
 
     ``bookings`` holds one row per distinct booking with session_id and revenue.
-    Bookings without a session or without clicks get a null source.
+    Bookings without a session or without clicks get a null source. They are
+    summed per session before the join, so a session id that very many bookings
+    share, such as null, enters it as one row.
     """
-    sources = session_sources(click_stream)
-    joined = bookings.select("booking_id", "session_id", "revenue").join(
-        sources, "session_id", "left"
+    per_session = bookings.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
     )
+    joined = per_session.join(session_sources(click_stream), "session_id", "left")
     return joined.groupBy("traffic_source").agg(
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("orders").alias("orders"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
     )
 

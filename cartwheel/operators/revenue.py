@@ -422,8 +422,8 @@ def new_vs_returning_revenue(transactions: DataFrame) -> DataFrame:
     Over distinct bookings with a customer and a readable time. A booking is
     new when it is at its customer's earliest order instant (bookings tied at
     that instant are all new). The first instant per customer comes from a
-    map-side partial aggregate; the join back to bookings is an equi-join on
-    customer, which adaptive execution splits when one customer is hot.
+    map-side partial aggregate and is joined back to the bookings. All bookings
+    of one customer meet in one task there.
     """
     per_booking = booking_totals(
         transactions.withColumn("ordered_at", parse_instant("created_at")),
