@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.frames import stored
+
 SPAN = "struct<start:int,rank:int,rule:string,end:int>"
 LEDGER = f"blob binary, rules array<string>, findings array<{SPAN}>"
 
@@ -93,10 +95,10 @@ def scanned(rows: DataFrame, text: Column, ledger: str, rules: list[Rule]) -> Da
     unseen.select("blob", "rules", F.concat(*found).alias("findings")).write.mode("append").parquet(ledger)
 
     current = F.filter("findings", lambda f: F.array_contains(wanted, f["rule"]))
-    known = (
+    # Stored, so that the join below is free to split a text that very many paths hold.
+    known = stored(
         read_ledger(spark, ledger).filter(F.size("findings") > 0)
-        .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(current)))).alias("findings"))
-    )
+        .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(current)))).alias("findings")), "findings")
     whole = F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row")
     return rows.select(whole, blob).join(known, "blob", "left").select(
         "row", F.coalesce("findings", nothing).alias("findings"))
