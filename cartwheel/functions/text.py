@@ -35,6 +35,10 @@ def nfc(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
 
 
+# Declared so, a filter on its result stays above it, and it runs once for each row of its own table.
+nfc = nfc.asNondeterministic()
+
+
 def normalise_phrase(c) -> Column:
     """Unicode NFC, lower case, trimmed, each run of white space made one space.
 

@@ -65,14 +65,20 @@ def customer_segments(transactions: DataFrame, k: int = 4, seed: int = 7,
     each scaled to mean 0 and population deviation 1. Lloyd iterations run in
     Spark ML until the centres stop moving, so the result is a fixed point:
     each centre is the mean of its members and each customer sits with its
-    nearest centre. Segments are numbered by ascending monetary centre.
+    nearest centre. A fit that still moves after ``max_iter`` iterations is
+    run again with twice as many. Segments are numbered by ascending monetary
+    centre.
     """
     rfm = materialize(customer_rfm(transactions, as_of))
     scaled, feature_cols = _standardised(rfm)
     points = materialize(
         VectorAssembler(inputCols=feature_cols, outputCol="features").transform(scaled))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   predictionCol="cluster", initMode="k-means||").fit(points)
+    while True:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-12, featuresCol="features",
+                       predictionCol="cluster", initMode="k-means||").fit(points)
+        if model.summary.numIter < max_iter:
+            break
+        max_iter *= 2
     centres = model.clusterCenters()
     by_monetary = sorted(range(len(centres)), key=lambda i: (float(centres[i][2]), i))
     renumber = F.create_map(*[x for new, old in enumerate(by_monetary)

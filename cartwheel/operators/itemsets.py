@@ -53,7 +53,11 @@ def _pairs_of(items: Column) -> Column:
 
 
 def _keep_items(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Baskets reduced to their frequent items (sorted); baskets left with one item drop."""
+    """Baskets reduced to their frequent items (sorted); baskets left with one item drop.
+
+    ``frequent`` is a computed table, not an aggregate, so that Spark may split
+    a bestseller's rows over several tasks of the join.
+    """
     kept = (
         baskets.select("booking_id", F.explode("items").alias("item"))
         .join(frequent.select("item"), "item", "left_semi")
@@ -72,7 +76,7 @@ def item_counts(baskets: DataFrame) -> DataFrame:
 
 def pair_counts(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """(product_a, product_b, baskets) for pairs held by at least ``min_baskets`` baskets."""
-    frequent = item_counts(baskets).filter(F.col("baskets") >= min_baskets)
+    frequent = materialize(item_counts(baskets).filter(F.col("baskets") >= min_baskets))
     kept = _keep_items(baskets, frequent)
     pairs = kept.select(F.inline(_pairs_of(F.col("items"))))
     return (
@@ -95,7 +99,7 @@ def support_threshold(n_baskets: int, min_support: float) -> int:
 
 def frequent_itemsets_of(baskets: DataFrame, threshold: int) -> DataFrame:
     """(items array<int>, size int, baskets bigint) for itemsets of 1-3 items at ``threshold``."""
-    singles = item_counts(baskets).filter(F.col("baskets") >= threshold)
+    singles = materialize(item_counts(baskets).filter(F.col("baskets") >= threshold))
     kept = _keep_items(baskets, singles)
     basket_pairs = kept.select("booking_id", F.inline(_pairs_of(F.col("items"))))
     pairs = (

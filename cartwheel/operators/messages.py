@@ -56,34 +56,24 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
 
 
 def redelivered_messages(envelopes: DataFrame) -> DataFrame:
-    """Values sent more than once (identical bytes): copies, partitions, time range.
+    """Message values sent more than once, with copies, partitions and first/last timestamps.
 
-    Messages are first grouped by a SHA-256 digest and length of their value,
-    so the shuffle carries 40 bytes per message instead of the value itself.
-    Only digests seen twice or more are looked up again, and those candidate
-    messages are grouped by their exact bytes, so a digest collision can never
-    merge two different values.
+    Copies are first counted per value and partition where they are read, so a
+    value that is sent very often reaches the shuffle as a few rows. Messages
+    without a value have nothing to compare and are left out.
     """
-    digest = envelopes.select(
-        F.sha2("value", 256).alias("_digest"), F.length("value").alias("_len")
+    per_partition = envelopes.filter(F.col("value").isNotNull()).groupBy("value", "partition").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
     )
-    repeated = (
-        digest.groupBy("_digest", "_len")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= 2)
-        .select("_digest", "_len")
-    )
-    candidates = envelopes.select(
-        "value", "partition", "timestamp", F.sha2("value", 256).alias("_digest"),
-        F.length("value").alias("_len"),
-    ).join(repeated, ["_digest", "_len"], "left_semi")
     return (
-        candidates.groupBy("value")
+        per_partition.groupBy("value")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct("partition").alias("partitions"),
-            F.min("timestamp").alias("first_timestamp"),
-            F.max("timestamp").alias("last_timestamp"),
+            F.sum("copies").alias("copies"),
+            F.count("partition").alias("partitions"),
+            F.min("first_timestamp").alias("first_timestamp"),
+            F.max("last_timestamp").alias("last_timestamp"),
         )
         .filter(F.col("copies") >= 2)
     )

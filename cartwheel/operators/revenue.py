@@ -421,22 +421,29 @@ def new_vs_returning_revenue(transactions: DataFrame) -> DataFrame:
 
     Over distinct bookings with a customer and a readable time. A booking is
     new when it is at its customer's earliest order instant (bookings tied at
-    that instant are all new). The first instant per customer comes from a
-    map-side partial aggregate and is joined back to the bookings. All bookings
-    of one customer meet in one task there.
+    that instant are all new). Bookings are summed per customer and instant
+    first, and each customer's first instant is joined on both, so the orders
+    of a very busy customer spread over all tasks.
     """
-    per_booking = booking_totals(
-        transactions.withColumn("ordered_at", parse_instant("created_at")),
-        ("customer_id", "ordered_at"),
-    ).filter(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
-    first = per_booking.groupBy("customer_id").agg(F.min("ordered_at").alias("first_at"))
-    tagged = per_booking.join(first, "customer_id").withColumn(
-        "is_new", F.col("ordered_at") == F.col("first_at"))
-    revenue = F.coalesce(F.col("revenue"), F.lit(0.0))
+    per_instant = (
+        booking_totals(transactions.withColumn("ordered_at", parse_instant("created_at")),
+                       ("customer_id", "ordered_at"))
+        .filter(F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
+        .groupBy("customer_id", "ordered_at")
+        .agg(F.count(F.lit(1)).alias("orders"),
+             F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
+    )
+    first = per_instant.groupBy("customer_id").agg(F.min("ordered_at").alias("ordered_at"))
+    tagged = per_instant.join(first.withColumn("first", F.lit(True)),
+                              ["customer_id", "ordered_at"], "left")
+    new = F.coalesce(F.col("first"), F.lit(False))
+
+    def total(column: str, wanted, zero) -> Column:
+        return F.coalesce(F.sum(F.when(wanted, F.col(column))), F.lit(zero))
+
     return tagged.groupBy(utc_date("ordered_at").alias("day")).agg(
-        F.count(F.when(F.col("is_new"), F.lit(1))).alias("new_orders"),
-        F.coalesce(F.sum(F.when(F.col("is_new"), revenue)), F.lit(0.0)).alias("new_revenue"),
-        F.count(F.when(~F.col("is_new"), F.lit(1))).alias("returning_orders"),
-        F.coalesce(F.sum(F.when(~F.col("is_new"), revenue)), F.lit(0.0)).alias(
-            "returning_revenue"),
+        total("orders", new, 0).cast("bigint").alias("new_orders"),
+        total("revenue", new, 0.0).alias("new_revenue"),
+        total("orders", ~new, 0).cast("bigint").alias("returning_orders"),
+        total("revenue", ~new, 0.0).alias("returning_revenue"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import customers
+from cartwheel.session import work_folder
 from cartwheel.sources.tables import read_fact, read_table
 
 
@@ -26,9 +27,14 @@ def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shopper_profile_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule breaches (email, birthdate, gender) that quarantine a shopper."""
-    _, breaches = customers.split_shoppers(read_table(spark, folder, "shoppers"))
-    return breaches
+    """Rule breaches (email, birthdate, gender) that quarantine a shopper.
+
+    Writes the clean shoppers and the breaches to two tables in the work folder.
+    """
+    work = work_folder(spark, "shopper-split")
+    split = customers.split_shoppers(read_table(spark, folder, "shoppers"))
+    customers.write_shopper_split(*split, f"{work}/clean", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine")
 
 
 def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:

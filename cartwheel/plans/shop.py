@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import baskets, catalogue, revenue
+from cartwheel.session import work_folder
 from cartwheel.sources.tables import load_tables, read_fact, read_table
 
 
@@ -48,9 +49,15 @@ def category_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basket_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Bookings whose basket is missing, malformed or has incomplete items."""
+    """Bookings whose basket is missing, malformed or has incomplete items.
+
+    Writes the usable rows and the others to two tables in the work folder.
+    """
     (transactions,) = _tables(spark, folder, "transactions")
-    return baskets.basket_quarantine(transactions)
+    work = work_folder(spark, "basket-split")
+    baskets.write_basket_split(*baskets.split_baskets(transactions), f"{work}/clean", f"{work}/quarantine")
+    bad = spark.read.parquet(f"{work}/quarantine")
+    return bad.select("booking_id", "reason").dropDuplicates(["booking_id"])
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:

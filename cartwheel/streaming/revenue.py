@@ -1,9 +1,9 @@
 """Keep the top-categories ranking current as transaction files arrive in a folder.
 
-Transactions stream from files; product and category are static and joined
-to each line (stream-static left joins). Revenue per label pair is streaming
-state, checkpointed with the set of files already read, so after a restart no
-file counts twice and none is skipped. Each micro-batch writes the complete
+Transactions stream from files. Revenue per product is streaming state,
+checkpointed with the set of files already read, so after a restart no file
+counts twice and none is skipped. Each micro-batch joins these totals, one row
+per product, to the static product and category tables and writes the complete
 ranking's first ``top_n`` rows to ``<output>/batch_id=N``; the newest batch
 holds the current ranking.
 """
@@ -17,14 +17,12 @@ from pyspark.sql.types import StructType
 
 from cartwheel.operators.baskets import BASKET_COLUMN, transaction_lines
 from cartwheel.operators.catalogue import product_dimension
-from cartwheel.operators.revenue import LABELS, ranking_order
+from cartwheel.operators.revenue import LABELS, ranking_order, revenue_per_product
 
 
-def streaming_category_revenue(transactions: DataFrame, product: DataFrame,
-                               category: DataFrame) -> DataFrame:
-    """Revenue per label pair over a transactions stream, joined to static dimensions."""
-    lines = transaction_lines(transactions.select(BASKET_COLUMN))
-    joined = lines.join(product_dimension(product, category), "product_id", "left")
+def label_revenue(per_product: DataFrame, product: DataFrame, category: DataFrame) -> DataFrame:
+    """Revenue per label pair from revenue per product."""
+    joined = per_product.join(product_dimension(product, category), "product_id", "left")
     return joined.groupBy(*LABELS).agg(F.sum("revenue").alias("total_revenue"))
 
 
@@ -44,10 +42,10 @@ def start_top_categories(spark: SparkSession, transactions_path: str, schema: St
         reader = reader.option("header", True).option("escape", '"')
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    totals = streaming_category_revenue(reader.load(transactions_path), product, category)
+    totals = revenue_per_product(transaction_lines(reader.load(transactions_path).select(BASKET_COLUMN)))
 
     def write_ranking(batch: DataFrame, batch_id: int) -> None:
-        top = batch.orderBy(*ranking_order()).limit(top_n)
+        top = label_revenue(batch, product, category).orderBy(*ranking_order()).limit(top_n)
         top.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
 
     writer = (

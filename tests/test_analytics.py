@@ -253,3 +253,11 @@ def test_booking_leaves_session_features_unchanged(spark):
                                 .withColumn("at", F.timestamp_seconds("t"))).select(*models.FEATURES).first()
         for rows in (clicks_made_up, clicks_made_up + booking)]
     assert features[0] == features[1]
+
+
+@pytest.mark.parametrize("report", [clicks.search_keyword_counts, clicks.search_to_purchase])
+def test_phrases_are_normalised_once_each(spark, sf001, report):
+    found = report(spark.read.parquet(os.path.join(sf001, "click_stream.parquet")))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    at = [i for i, line in enumerate(plan) if "ArrowEvalPython" in line]
+    assert len(at) == 1 and "Aggregate [raw" in plan[at[0] + 1]

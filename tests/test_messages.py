@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartwheel.operators import messages
 from cartwheel.streaming import dedup
@@ -201,6 +202,14 @@ def test_redelivered_counts_identical_bytes(envelopes, local):
     assert got == {v: c for v, c in counts.items() if c >= 2}
 
 
+def test_redelivered_leaves_out_messages_without_value(spark):
+    rows = [(p, v) for p in (0, 1, 1) for v in (None, bytearray(b"{}"))]
+    df = spark.createDataFrame(rows, "partition int, value binary").withColumn(
+        "timestamp", F.lit("2025-01-01").cast("timestamp"))
+    got = messages.redelivered_messages(df).select("value", "copies", "partitions").collect()
+    assert [(bytes(r["value"]), r["copies"], r["partitions"]) for r in got] == [(b"{}", 3, 2)]
+
+
 def test_batch_dedup_key(envelopes, local):
     keys = set()
     for m in local:
