@@ -59,8 +59,10 @@ def lines(page: str) -> list[tuple[str, bool, int]]:
         if not name:
             continue
         if name in HIDDEN and not tag[1]:
+            if name == "svg" and tag[3].endswith("/"):
+                continue
             end = RAW_END[name].search(page, at)
-            if end or name != "head":
+            if end or name not in ("head", "svg"):
                 at = end.end() if end else len(page)
             continue
         if name == "a":
