@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,36 +16,69 @@ from cartwheel.llm.frames import text_blocks
 #: Elements that never hold article text, and those whose tags start a new line of text.
 HIDDEN = "script style noscript template head svg iframe object select textarea button".split()
 ASIDE = "nav header footer aside form menu dialog figure".split()
+HEADINGS = "h1 h2 h3 h4 h5 h6".split()
 BLOCKS = set("""address article aside blockquote body br dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section table tbody td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark what stands beside an article.
+#: Open elements that end where another of their kind begins, since their end tags may be left out.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+#: Elements that can hold an article as a whole.
+HOLDERS = ("", "body", "div", "td", "main", "article")
+#: Words in a class, id or role that mark what stands beside an article. Of ``has-sidebar`` and the like none counts.
 BESIDE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header"
+    r"(?i)(?<![^\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header"
     r"|menu|nav|navbar|navigation|newsletter|notice|popup|promo|related|respond|share|sharing|sidebar|social|sponsor(?:ed)?"
-    r"|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])")
+    r"|subscribe|toolbar|widget|complementary|contentinfo|search)(?![^\s_-])")
+#: Those of them that name parts of an article too, once inside it.
+OWN = re.compile(r"(?i)^(?:header|notice|search)$")
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMED = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
+NAMED = re.compile(r"(?i)(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 RAW_END = {name: re.compile(rf"(?i)</{name}\b[^>]*>") for name in HIDDEN}
 
 
-def lines(page: str) -> list[tuple[str, bool, int]]:
-    """(text, beside, linked characters) for each line of text, markup stripped.
+class Element(NamedTuple):
+    """An open element: its tag, the place of the one around it, and what marks it as beside the article."""
 
-    A line ends at block tags. ``beside`` marks text inside elements that by
-    name, class, id or role stand beside the article.
+    name: str
+    parent: int
+    #: Marked wherever it stands, and marked unless it is part of an article.
+    always: bool = False
+    outside: bool = False
+
+
+def marks(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element's tag, class, id or role set it beside the article: anywhere, and outside articles.
+
+    Inside an article ids are link targets named after what the text is about,
+    and a header holds the headline.
     """
-    out: list[tuple[str, bool, int]] = []
+    if name in HEADINGS or name in ("p", "body", "html", "main", "article") or name not in BLOCKS:
+        return False, False
+    always, outside = name in ASIDE and name != "header", name in ASIDE
+    for kind, *values in NAMED.findall(attributes):
+        for word in BESIDE.findall("".join(values)):
+            outside = True
+            always = always or kind.lower() != "id" and not OWN.match(word)
+    return always, outside
+
+
+def lines(page: str) -> tuple[list[tuple[str, int, int]], list[Element]]:
+    """(text, element, linked characters) for each line of text, markup stripped, and the elements.
+
+    A line ends at block tags. ``element`` is the place of the innermost element
+    around it in the second list, where each stands behind the one around it.
+    """
+    out: list[tuple[str, int, int]] = []
+    elements = [Element("", -1)]
     text: list[str] = []
-    open_tags: list[tuple[str, bool]] = []
-    linked = links = at = 0
-    beside = False
+    linked = links = at = inner = 0
 
     def close() -> None:
         nonlocal linked
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            out.append((line, beside, linked))
+            out.append((line, inner, linked))
         text.clear()
         linked = 0
 
@@ -69,23 +103,60 @@ def lines(page: str) -> list[tuple[str, bool, int]]:
             links = 0 if tag[1] else 1
         if name in BLOCKS:
             close()
-        if name in VOID:
+        if name in VOID or name not in BLOCKS or name == "p" or name in HEADINGS:
             continue
         if not tag[1]:
-            names = " ".join(filter(None, (x for m in NAMED.findall(tag[3]) for x in m)))
-            aside = name in ASIDE or name in BLOCKS and name not in ("body", "html", "main", "article") and bool(BESIDE.search(names))
-            if name in BLOCKS and name not in ("p", "li") or aside:
-                open_tags.append((name, beside))
-                beside = beside or aside
-        elif any(name == n for n, _ in open_tags):
-            while open_tags:
-                n, before = open_tags.pop()
-                beside = before
-                if n == name:
-                    break
+            while elements[inner].name in ENDS.get(name, ()):
+                inner = elements[inner].parent
+            elements.append(Element(name, inner, *marks(name, tag[3])))
+            inner = len(elements) - 1
+        else:
+            around = inner
+            while around and elements[around].name != name:
+                around = elements[around].parent
+            inner = elements[around].parent if around else inner
     add(page[at:])
     close()
-    return out
+    return out, elements
+
+
+def layout(own: list[tuple[str, int, int]], elements: list[Element]) -> tuple[list[bool], list[int], int]:
+    """Which elements stand beside the article, the article element around each, and the one that holds the main text.
+
+    The main text is held by the largest article element or, without one, by the
+    smallest element with more than half of the page's unlinked text. Names do
+    not set an element aside that encloses it or makes up most of it.
+    """
+    n = len(elements)
+    size, within, full = [0] * n, [0] * n, [False] * n
+    for t, e, linked in own:
+        size[e] += max(0, len(t) - linked)
+    apart, named = [False] * n, [False] * n  # in a menu or the like by tag, or by tag or name
+    for i, e in enumerate(elements[1:], 1):
+        apart[i] = apart[e.parent] or e.name in ASIDE and e.name != "form"
+        named[i] = named[e.parent] or e.outside
+    whole = sum(s for s, a in zip(size, apart) if not a)
+    for i in range(n - 1, 0, -1):
+        size[elements[i].parent] += size[i]
+        full[elements[i].parent] |= full[i] or elements[i].name == "article"
+    for i, e in enumerate(elements[1:], 1):
+        within[i] = within[e.parent] or (i if e.name == "article" or e.name == "main" and not full[i] else 0)
+    articles = [i for i in range(n) if within[i] == i and i and size[i] and (not named[i] or 2 * size[i] > whole)]
+    if articles:
+        heart = max(articles, key=size.__getitem__)
+    else:
+        heart = max(i for i, e in enumerate(elements) if not i or e.name in HOLDERS and not apart[i] and 2 * size[i] > whole)
+    around, i = set(), heart
+    while i >= 0:
+        around.add(i)
+        i = elements[i].parent
+    beside, inside = [False] * n, [False] * n
+    for i, e in enumerate(elements[1:], 1):
+        inside[i] = inside[e.parent] or e.parent == heart
+        marked = e.always if within[i] else e.outside
+        most = inside[i] and 2 * size[i] > size[heart]
+        beside[i] = beside[e.parent] or marked and i not in around and not most
+    return beside, within, heart
 
 
 def article(page: str, reach: int = 3) -> list[str]:
@@ -99,8 +170,10 @@ def article(page: str, reach: int = 3) -> list[str]:
     article count as empty and links count against a line, so menus make no
     surge.
     """
-    own = lines(page)
-    size = np.array([0 if beside else max(0, len(t) - 2 * linked) for t, beside, linked in own], int)
+    own, elements = lines(page)
+    aside, within, heart = layout(own, elements)
+    beside = np.array([aside[e] for _, e, _ in own], bool)
+    size = np.array([max(0, len(t) - 2 * linked) for t, _, linked in own], int) * ~beside
     if not size.any():
         return []
     surge = min(80, int(size.sum()) // 4)
@@ -112,7 +185,7 @@ def article(page: str, reach: int = 3) -> list[str]:
         dive = dives[np.searchsorted(dives, rise)]
         if ahead[rise:dive].max(initial=0) >= surge:
             keep[rise:dive] = True
-    return [t for (t, beside, _), k in zip(own, keep) if k and not beside]
+    return [t for (t, _, _), k in zip(own, keep & ~beside) if k]
 
 
 def extract_articles(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
