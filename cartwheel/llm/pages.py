@@ -121,7 +121,10 @@ def lines(page: str) -> tuple[list[tuple[str, int, int]], list[Element]]:
 
 
 def layout(own: list[tuple[str, int, int]], elements: list[Element]) -> tuple[list[bool], list[int], int]:
-    """Which elements stand beside the article, the article element around each, and the one that holds the main text.
+    """Which elements stand beside the article, what holds each, and the element that holds the main text.
+
+    An element is held by the outermost article element around it, else by the
+    one that holds the main text, else by none (-1).
 
     The main text is held by the largest article element or, without one, by the
     smallest element with more than half of the page's unlinked text. Names do
@@ -156,7 +159,7 @@ def layout(own: list[tuple[str, int, int]], elements: list[Element]) -> tuple[li
         marked = e.always if within[i] else e.outside
         most = inside[i] and 2 * size[i] > size[heart]
         beside[i] = beside[e.parent] or marked and i not in around and not most
-    return beside, within, heart
+    return beside, [w or (heart if x or i == heart else -1) for i, (w, x) in enumerate(zip(within, inside))], heart
 
 
 def article(page: str, reach: int = 3) -> list[str]:
@@ -164,15 +167,16 @@ def article(page: str, reach: int = 3) -> list[str]:
 
     Text lengths are summed over sliding windows of ``reach`` lines. Text rises
     where a window first has some and dives where a window runs dry; a stretch
-    between those two points belongs to the article if it surges in between,
-    that is, if one of its windows holds a good part of the page's text. All of
-    such a stretch is kept, headings and short lines included. Lines beside the
-    article count as empty and links count against a line, so menus make no
-    surge.
+    between those two points belongs to the article if it holds a good part of
+    the page's text, however short its lines. All of such a stretch is kept, and
+    so is later text in the element that holds it. If text is too scattered for
+    such a stretch, all of it is kept. Lines beside the article count as empty
+    and links count against a line, so menus make no stretch.
     """
     own, elements = lines(page)
-    aside, within, heart = layout(own, elements)
+    aside, holders, heart = layout(own, elements)
     beside = np.array([aside[e] for _, e, _ in own], bool)
+    holder = np.array([holders[e] for _, e, _ in own], int)
     size = np.array([max(0, len(t) - 2 * linked) for t, _, linked in own], int) * ~beside
     if not size.any():
         return []
@@ -183,8 +187,16 @@ def article(page: str, reach: int = 3) -> list[str]:
     keep = np.zeros(len(size), bool)
     for rise in rises:
         dive = dives[np.searchsorted(dives, rise)]
-        if ahead[rise:dive].max(initial=0) >= surge:
+        if size[rise:dive].sum() >= surge:
             keep[rise:dive] = True
+    if not keep.any():
+        keep = size > 0
+    if elements[heart].name in ("article", "main"):
+        keep |= (holder == heart) & (size > 0)
+    for held in set(holder[keep].tolist()) - {-1}:
+        mine = np.flatnonzero(holder == held)
+        mine = mine[mine >= np.flatnonzero(keep & (holder == held))[0]]
+        keep[mine[size[mine] > 0]] = True
     return [t for (t, _, _), k in zip(own, keep & ~beside) if k]
 
 
