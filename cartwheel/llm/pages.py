@@ -15,7 +15,7 @@ from cartwheel.llm.frames import text_blocks
 
 #: Elements that never hold article text, and those whose tags start a new line of text.
 HIDDEN = "script style noscript template head svg iframe object select textarea button".split()
-ASIDE = "nav header footer aside form menu dialog figure".split()
+ASIDE = "nav header footer aside form menu dialog".split()
 HEADINGS = "h1 h2 h3 h4 h5 h6".split()
 BLOCKS = set("""address article aside blockquote body br dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section table tbody td tfoot th thead tr ul""".split())
@@ -169,16 +169,18 @@ def article(page: str, reach: int = 3) -> list[str]:
     where a window first has some and dives where a window runs dry; a stretch
     between those two points belongs to the article if it holds a good part of
     the page's text, however short its lines. All of such a stretch is kept, and
-    so is later text in the element that holds it. If text is too scattered for
-    such a stretch, all of it is kept. Lines beside the article count as empty
-    and links count against a line, so menus make no stretch.
+    so is all that follows in the element that holds it, links included; article
+    elements are kept from their start. If text is too scattered for such a
+    stretch, all of it is kept. Lines beside the article count as empty and links
+    count against a line, so menus make no stretch.
     """
     own, elements = lines(page)
     aside, holders, heart = layout(own, elements)
     beside = np.array([aside[e] for _, e, _ in own], bool)
     holder = np.array([holders[e] for _, e, _ in own], int)
     size = np.array([max(0, len(t) - 2 * linked) for t, _, linked in own], int) * ~beside
-    if not size.any():
+    whole = elements[heart].name in ("article", "main")
+    if not size.any() and not whole:
         return []
     surge = min(80, int(size.sum()) // 4)
     ahead = np.convolve(np.append(size, np.zeros(reach - 1, int)), np.ones(reach, int), "valid")
@@ -188,15 +190,17 @@ def article(page: str, reach: int = 3) -> list[str]:
     for rise in rises:
         dive = dives[np.searchsorted(dives, rise)]
         if size[rise:dive].sum() >= surge:
-            keep[rise:dive] = True
+            first = rise + np.flatnonzero(size[rise:dive])[0]
+            keep[rise:dive] = (holder[rise:dive] >= 0) | (np.arange(rise, dive) >= first)
     if not keep.any():
         keep = size > 0
-    if elements[heart].name in ("article", "main"):
-        keep |= (holder == heart) & (size > 0)
-    for held in set(holder[keep].tolist()) - {-1}:
-        mine = np.flatnonzero(holder == held)
-        mine = mine[mine >= np.flatnonzero(keep & (holder == held))[0]]
-        keep[mine[size[mine] > 0]] = True
+    if whole:
+        keep |= holder == heart
+    for held in set(holder[keep & ~beside].tolist()) - {-1}:
+        mine = holder == held
+        if elements[held].name not in ("article", "main"):
+            mine[: np.flatnonzero(keep & mine)[0]] = False
+        keep |= mine
     return [t for (t, _, _), k in zip(own, keep & ~beside) if k]
 
 
