@@ -5,7 +5,9 @@ are unique. So places that can hold a repeat are found first: each fixed-length
 string is tied to an anchor, the smallest hash of a short gram inside it, which
 depends on its bytes alone. Equal strings have equal anchors. Stretches of text
 tied to one anchor that are equal as a whole are settled by their hashes; only
-stretches that share an anchor but differ somewhere go to suffix arrays.
+stretches that share an anchor but differ somewhere go to suffix arrays. An
+anchor in a very common line ties more text together than one task can hold, so
+the strings of such anchors are dealt and settled one by one, by their hashes.
 """
 
 from __future__ import annotations
@@ -140,6 +142,36 @@ def repeated_starts(shards: list[tuple[np.ndarray, np.ndarray]], size: int) -> l
     return late
 
 
+def fingerprints(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """16 bytes for each ``size``-byte string at ``starts``: hashes of its head and its tail, which overlap or meet."""
+    codes, width, power = CODES[data], 1, powers(MULTIPLIER, size)
+    while 2 * width <= size:
+        codes = codes[:-width] * power[width] + codes[width:]
+        width *= 2
+    return np.stack([codes[starts], codes[starts + size - width]], 1)
+
+
+def settled_strings(prints: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the first of each group of equal strings, and of those that also start earlier."""
+    order = np.lexsort((start, doc, prints[:, 1], prints[:, 0]))
+    prints, doc, start = prints[order], doc[order], start[order]
+    again = np.zeros(len(order), bool)
+    again[1:] = (prints[1:] == prints[:-1]).all(1)
+    first = np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))
+    late = again & ((doc > doc[first]) | (start > start[first]))  # a repeated row is not an earlier place
+    return order[~again], order[late]
+
+
+def spans(doc: np.ndarray, start: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(doc, start, length) of the spans that neighbouring ``size``-byte strings make up."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+    heads, tails = np.flatnonzero(fresh), np.flatnonzero(np.append(fresh[1:], True)[: len(order)])
+    return doc[heads], start[heads], (start[tails] - start[heads] + size).astype(np.int32)
+
+
 def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_col: str = "text",
                             group_size: int = 500_000, shard_bytes: int = 2 << 20) -> DataFrame:
     """(doc_id, content, n_bytes, n_removed, n_spans): texts without earlier byte strings.
@@ -210,32 +242,58 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc
         parts = [done, {k: v[late] for k, v in new.items()}, {k: v[unsure] for k, v in new.items()}]
         cells = {k: np.concatenate([p[k] for p in parts]) for k in ("docs", "starts", "sizes", "anchors")}
         n_settled = len(done["docs"]) + int(late.sum())
+        common = np.zeros(len(cells["docs"]), bool)
+        if len(unsure):
+            anchor = np.unique(new["anchors"][unsure], return_inverse=True)[1]
+            common[n_settled:] = np.bincount(anchor, new["sizes"][unsure])[anchor] > 2 * shard_bytes
         return pa.table({"owner": cells["docs"], "settled": np.arange(len(cells["docs"])) < n_settled,
-                         "start": cells["starts"], "size": cells["sizes"], "anchor": cells["anchors"].view(np.int64)})
+                         "start": cells["starts"], "size": cells["sizes"], "anchor": cells["anchors"].view(np.int64),
+                         "common": common})
 
     marks = stored(
         known.mapInArrow(send, "group long, late boolean, docs binary, starts binary, sizes binary,"
                                " anchors binary, contents binary")
         .groupBy("group").applyInArrow(
-            settle, "owner long, settled boolean, start long, size int, anchor long"),
+            settle, "owner long, settled boolean, start long, size int, anchor long, common boolean"),
         "stretches",
     )
     unsure = marks.filter("not settled").groupBy(F.col("owner").alias("doc_id")).agg(
-        F.collect_list(F.struct("start", "size", "anchor")).alias("spans"))
-    volume = marks.filter("not settled").agg(F.sum("size")).first()[0] or 0
-    shards = 1 + volume // shard_bytes
+        F.collect_list(F.struct("start", "size", "anchor", "common")).alias("spans"))
+    volume, strings = marks.filter("not settled").agg(
+        F.sum(F.expr("if(common, 0, size)")), F.sum(F.expr(f"if(common, size - {size - 1}, 0)"))).first()
+    shards = 1 + (volume or 0) // shard_bytes
+    # Groups from here on hold strings of common anchors by their hashes, then as many hold spans settled on the way.
+    hashed, deals = shards, 1 + 32 * (strings or 0) // shard_bytes
 
     def spans_of(part):
         ends, spans = lists(part.column("spans"))
         return ends, [spans.field(i).to_numpy(zero_copy_only=False) for i in range(spans.type.num_fields)]
 
+    def deal(cells, doc, start):
+        length = np.array([len(c) for c in cells])
+        inner = np.maximum(0, length - size + 1)
+        offset = np.arange(inner.sum()) - np.repeat(np.cumsum(inner) - inner, inner)
+        prints = fingerprints(np.frombuffer(b"".join(cells), np.uint8), np.repeat(np.cumsum(length) - length, inner) + offset, size)
+        doc, start = np.repeat(doc, inner), np.repeat(start, inner) + offset
+        first, late = settled_strings(prints, doc, start)
+        yield packed_rows(hashed + (prints[first].sum(1) % np.uint64(deals)).astype(np.int64),
+                          {"docs": doc[first], "starts": start[first], "sizes": np.full(len(first), size, np.int32),
+                           "data": prints[first].view("S16").ravel()})
+        doc, start, length = spans(doc[late], start[late], size)
+        yield packed_rows(hashed + deals + doc % deals, {"docs": doc, "starts": start, "sizes": length,
+                                                         "data": np.zeros(len(doc), "S1")})
+
     def cut(batches):
         for part in text_blocks(batches):
-            ends, (starts, sizes, anchors) = spans_of(part)
+            ends, (starts, sizes, anchors, common) = spans_of(part)
             doc = np.repeat(part.column("doc_id").to_numpy(), np.diff(ends))
             cells = []
             for text, a, b in zip(part.column("text").to_pylist(), ends, ends[1:]):
                 cells += [text[x : x + n] for x, n in zip(starts[a:b].tolist(), sizes[a:b].tolist())]
+            if common.any():
+                yield from deal([c for c, x in zip(cells, common) if x], doc[common], starts[common])
+                cells = [c for c, x in zip(cells, common) if not x]
+                doc, starts, sizes, anchors = (x[~common] for x in (doc, starts, sizes, anchors))
             shard = (anchors.view(np.uint64) % np.uint64(shards)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             data = [cells[i] for i in order]
@@ -248,6 +306,12 @@ def remove_repeated_strings(docs: DataFrame, size: int = 100, id_col: str = "doc
         doc, start = unpacked(table.column("docs"), np.int64), unpacked(table.column("starts"), np.int64)
         length = unpacked(table.column("sizes"), np.int32).astype(np.int64)
         data = unpacked(table.column("data"), np.uint8)
+        group = table.column("group")[0].as_py()
+        if group >= hashed:
+            if group < hashed + deals:
+                late = settled_strings(data.view(np.uint64).reshape(-1, 2), doc, start)[1]
+                doc, start, length = spans(doc[late], start[late], size)
+            return pa.table({"owner": doc, "start": start, "size": length.astype(np.int32)})
         heads = np.cumsum(length) - length
         order = np.lexsort((start, doc))
         order = order[(np.diff(doc[order], prepend=doc[order[:1]] - 1) != 0) | (np.diff(start[order], prepend=-1) != 0)]
