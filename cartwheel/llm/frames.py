@@ -58,10 +58,10 @@ def count_groups(docs: DataFrame, per_byte: float, group_size: int) -> int:
     return max(1, math.ceil(size * per_byte / group_size))
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
     """The batches cut into blocks of about ``limit`` bytes of text, one row at least."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
+        ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0

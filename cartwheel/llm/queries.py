@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import contamination, neardups, neighbours, pages, passages, pieces, rules, secrets, suffixes, tokens
+from cartwheel.llm import (contamination, neardups, neighbours, packing, pages, passages, pieces, rules, secrets, suffixes,
+                           tokens, whitening)
 from cartwheel.session import work_folder
 
 
@@ -81,3 +82,18 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 100-byte strings that occur earlier in the corpus."""
     kept = suffixes.remove_repeated_strings(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens, each a mixture of all sources."""
+    tokens = packing.encode_words(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"), end_id=1)
+    return packing.pack(tokens, 2048).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        F.col("tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 principal coordinates of every usable embedding, scaled to unit variance."""
+    grid = whitening.on_grid(table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return whitening.whiten(grid, whitening.fit_whitening(grid, 16)).withColumn(
+        "deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id")
