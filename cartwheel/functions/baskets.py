@@ -15,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwheel.functions.whole_json import whole_json
+
 BASKET_DDL = "array<struct<product_id:int,quantity:int,item_price:double>>"
+#: Marks the end of a parsed cell; no basket orders this many.
+NO_QUANTITY = -2_147_483_648
 
 
 def _col(c) -> Column:
@@ -24,9 +28,13 @@ def _col(c) -> Column:
 
 def parse_basket(c) -> Column:
     """JSON basket text to ``array<struct<product_id:int, quantity:int, item_price:double>>``."""
-    options = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-    closed = _col(c).rlike(r"[\]}]\s*$")  # the reader itself overlooks text after the array
-    return F.when(closed, F.from_json(_col(c), BASKET_DDL, options))
+    text, options = _col(c), {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+    bare = text.rlike(r"^\s*\{")
+    listed = F.when(bare, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    read = whole_json(listed, BASKET_DDL, options, f'[{{"quantity":{NO_QUANTITY}}}]',
+                      lambda last: F.get(last, F.lit(0))["quantity"] == NO_QUANTITY)
+    # Several objects side by side are not a basket, though they would make a list.
+    return F.get(F.filter(F.array(read), lambda items: ~bare | (F.size(items) == 1)), F.lit(0))
 
 
 def basket_items(parsed) -> Column:

@@ -1,7 +1,7 @@
 """Click-log expressions: event metadata fields read with the JSON variant type.
 
-``event_metadata`` is a JSON object or null. Reading it as a variant keeps each
-value's JSON type, so a quoted "123" is not taken for a product id and a
+``event_metadata`` is a JSON object or null. Reading its values as variants keeps
+their JSON types, so a quoted "123" is not taken for a product id and a
 numeric search phrase is not taken for text.
 """
 
@@ -10,38 +10,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cartwheel.functions.whole_json import whole_object
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def metadata_variant(c) -> Column:
-    """Event metadata parsed as a variant; null unless it is a JSON object."""
-    v = F.try_parse_json(_col(c))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+def metadata_fields(c) -> Column:
+    """Event metadata as a map of variants; null unless it is exactly one JSON object."""
+    return whole_object(_col(c), "variant", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
-def _field_type(v: Column, key: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
+def _field(fields, key: str) -> tuple[Column, Column]:
+    """The first value of ``key`` and its JSON type."""
+    value = F.try_element_at(_col(fields), F.lit(key))
+    return value, F.schema_of_variant(value)
 
 
-def metadata_product_id(v) -> Column:
+def metadata_product_id(fields) -> Column:
     """The metadata's product_id when it is a whole JSON number within 32 bits."""
-    v = _col(v)
-    kind = _field_type(v, "product_id")
+    value, kind = _field(fields, "product_id")
     whole = (kind == "BIGINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
-    return F.when(whole, F.try_variant_get(v, "$.product_id", "int"))
+    return F.when(whole, F.try_variant_get(value, "$", "int"))
 
 
-def metadata_text(v, key: str) -> Column:
+def metadata_text(fields, key: str) -> Column:
     """The metadata's ``key`` when it is a JSON string; null otherwise."""
-    v = _col(v)
-    return F.when(_field_type(v, key) == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
+    value, kind = _field(fields, key)
+    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def metadata_number(v, key: str) -> Column:
+def metadata_number(fields, key: str) -> Column:
     """The metadata's ``key`` as a double when it is a JSON number; null otherwise."""
-    v = _col(v)
-    kind = _field_type(v, key)
+    value, kind = _field(fields, key)
     numeric = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(v, f"$.{key}", "double"))
+    return F.when(numeric, F.try_variant_get(value, "$", "double"))

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.lenient import lenient_long, lenient_number
 from cartwheel.functions.times import seconds_to_instant
-
-PAYLOAD_DDL = "map<string,string>"
+from cartwheel.functions.whole_json import whole_object
 
 
 def _col(c) -> Column:
@@ -31,12 +30,13 @@ def message_text(value) -> Column:
 def parse_payload(text) -> Column:
     """JSON object text to ``map<string,string>``; null when it is not exactly one object.
 
-    The text is read as the only element of an array, so that text after the
-    object does not pass unseen. Single quotes and NaN are not JSON.
+    Single quotes and NaN are not JSON.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    read = F.from_json(F.concat(F.lit("["), _col(text), F.lit("]")), f"array<{PAYLOAD_DDL}>", strict)
-    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+    # The reader drops the sign of -0, so that number is handed over as text.
+    parts = F.regexp_extract_all(_col(text), F.lit(r'"(?:[^"\\]|\\.)*"|[^"]+|"'), F.lit(0))
+    signed = F.transform(parts, lambda p: F.when(p.startswith('"'), p).otherwise(F.regexp_replace(p, r"-0(?=\s*[,}])", '"-0"')))
+    text = F.when(_col(text).rlike(r"-0\s*[,}]"), F.array_join(signed, "")).otherwise(_col(text))
+    return whole_object(text, "string", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def first_value(payload, key: str) -> Column:

@@ -18,7 +18,7 @@ from cartwheel.functions.clicks import (
     metadata_number,
     metadata_product_id,
     metadata_text,
-    metadata_variant,
+    metadata_fields,
 )
 from cartwheel.functions.text import normalise_phrase, upper_trim
 from cartwheel.functions.times import parse_instant, utc_date, utc_hour
@@ -114,7 +114,7 @@ def cart_abandonment(click_stream: DataFrame) -> DataFrame:
     """Sessions with a cart add and no booking: cart adds, last cart time, distinct products."""
     ev = click_events(click_stream, metadata=True)
     cart = _is("ADD_TO_CART")
-    product = metadata_product_id(metadata_variant("event_metadata"))
+    product = metadata_product_id(metadata_fields("event_metadata"))
     per_session = ev.groupBy("session_id").agg(
         _count_if(cart).alias("cart_adds"),
         _count_if(_is("BOOKING")).alias("bookings"),
@@ -134,7 +134,7 @@ def search_keyword_counts(click_stream: DataFrame) -> DataFrame:
     table), and the two are joined back before the final count.
     """
     searches = click_events(click_stream, metadata=True).filter(_is("SEARCH"))
-    raw = metadata_text(metadata_variant("event_metadata"), "search_keywords")
+    raw = metadata_text(metadata_fields("event_metadata"), "search_keywords")
     pairs = (
         searches.select("session_id", raw.alias("raw"))
         .filter(F.col("raw").isNotNull())
@@ -213,7 +213,7 @@ def product_funnel(click_stream: DataFrame, lines: DataFrame) -> DataFrame:
     """
     ev = click_events(click_stream, metadata=True)
     clicks = (
-        ev.select("name", metadata_product_id(metadata_variant("event_metadata")).alias("product_id"))
+        ev.select("name", metadata_product_id(metadata_fields("event_metadata")).alias("product_id"))
         .filter(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
@@ -262,7 +262,7 @@ def abandoned_cart_value(click_stream: DataFrame) -> DataFrame:
     """
     ev = click_events(click_stream, metadata=True)
     booked = ev.filter(_is("BOOKING")).select("session_id").distinct()
-    meta = metadata_variant("event_metadata")
+    meta = metadata_fields("event_metadata")
     adds = ev.filter(_is("ADD_TO_CART")).select(
         "session_id",
         utc_date("at").alias("day"),
@@ -326,7 +326,7 @@ def search_to_purchase(click_stream: DataFrame) -> DataFrame:
     per session (an aggregate with a map-side partial step).
     """
     ev = click_events(click_stream, metadata=True)
-    raw = metadata_text(metadata_variant("event_metadata"), "search_keywords")
+    raw = metadata_text(metadata_fields("event_metadata"), "search_keywords")
     pairs = (
         ev.filter(_is("SEARCH"))
         .select("session_id", raw.alias("raw"))

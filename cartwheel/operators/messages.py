@@ -176,18 +176,40 @@ def payload_keys(envelopes: DataFrame) -> list[str]:
     return [r["k"] for r in keys]
 
 
+def column_names(keys: list[str], taken: tuple[str, ...]) -> list[str]:
+    """A column name for each key, none equal to another or to a ``taken`` one ignoring case.
+
+    Keys keep their own name where they can. Otherwise ``_2``, ``_3`` and so on
+    is added, to the first number that is free.
+    """
+    used = {t.lower() for t in taken}
+    own = {k.lower() for k in keys}
+    names = []
+    for key in keys:
+        name, n = key, 1
+        while name.lower() in used or n > 1 and name.lower() in own:
+            n += 1
+            name = f"{key}_{n}"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def widen_messages(envelopes: DataFrame, keys=None) -> DataFrame:
     """One text column per payload key (first value; null when absent), sorted by name.
 
     With ``keys`` None the keys are discovered from the messages. Messages
-    without a payload give a row whose key columns are all null.
+    without a payload give a row whose key columns are all null. Keys that
+    differ in case only, or are called like an envelope column, are numbered:
+    ``Id`` and ``id`` give the columns ``Id`` and ``id_2``.
     """
     names = sorted(keys) if keys is not None else payload_keys(envelopes)
     parsed = envelopes.select(
         "partition", "offset", "timestamp", parse_payload(message_text("value")).alias("_json")
     )
+    kept = ("partition", "offset", "timestamp")
     return parsed.select(
-        "partition", "offset", "timestamp", *[first_value("_json", k).alias(k) for k in names]
+        *kept, *[first_value("_json", k).alias(c) for k, c in zip(names, column_names(names, kept))]
     )
 
 
