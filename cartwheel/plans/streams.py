@@ -14,7 +14,7 @@ from cartwheel.operators.scoring import event_name_scorer, threshold_scorer
 from cartwheel.plans.messages import folder_topic
 from cartwheel.session import materialize, work_folder
 from cartwheel.sources.tables import read_fact, read_table
-from cartwheel.streaming import dedup, propensity, revenue, scoring, tail, windows
+from cartwheel.streaming import dedup, propensity, revenue, scoring, tail, visits, windows
 
 LOG_VIEW = ("value", "timestamp", "event_time", "prediction")
 
@@ -102,3 +102,11 @@ def purchase_propensity_stream(spark: SparkSession, folder: str) -> DataFrame:
                                              f"{work}/checkpoint", trigger="available_now")
     scoring.run_until_caught_up(query)
     return propensity.current_session_scores(spark, f"{work}/out")
+
+
+def visits_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits on the topic, each ended by 30 minutes without a message, cut by a stream."""
+    work = work_folder(spark, "visits")
+    query = visits.start_visits(spark, _topic(spark, folder), f"{work}/out", f"{work}/checkpoint", trigger="available_now")
+    scoring.run_until_caught_up(query)
+    return visits.current_visits(spark, f"{work}/out")
