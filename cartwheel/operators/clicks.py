@@ -11,7 +11,7 @@ of collecting a session into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.clicks import (
@@ -348,6 +348,36 @@ def search_to_purchase(click_stream: DataFrame) -> DataFrame:
     ).withColumn("booking_rate", F.col("booked_sessions") / F.col("sessions"))
 
 
+def search_product_views(click_stream: DataFrame, block: int = 100_000) -> DataFrame:
+    """Per normalised search phrase and product: views that followed the search, and their sessions.
+
+    A view belongs to the latest search before it in its session, in order of
+    time and event id. Sessions are cut into blocks of ``block`` positions; the
+    last search of each block is carried on to the session's later ones, so no
+    task holds a whole session. Views before any search, or after one without a
+    phrase, are left out.
+    """
+    fields = metadata_fields("event_metadata")
+    product = F.when(_is("ITEM_DETAIL"), metadata_product_id(fields))
+    phrase = F.when(_is("SEARCH"), F.struct(metadata_text(fields, "search_keywords").alias("raw")))
+    steps = click_events(click_stream, metadata=True).filter(F.col("at").isNotNull()).select(
+        "session_id", "at", "event_id", product.alias("product_id"), phrase.alias("search"))
+    steps = steps.filter("product_id is not null or search is not null")
+    placed = with_positions(steps, [F.col("session_id"), F.col("at"), F.col("event_id")]).withColumn(
+        "block", F.floor(F.col("position") / block))
+
+    inside = Window.partitionBy("session_id", "block").orderBy("position")
+    earlier = Window.partitionBy("session_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.groupBy("session_id", "block").agg(F.max_by("search", F.when(F.col("search").isNotNull(), F.col("position"))).alias("last"))
+    carried = carried.withColumn("carried", F.last("last", ignorenulls=True).over(earlier)).drop("last")
+    views = placed.withColumn("search", F.last("search", ignorenulls=True).over(inside)).filter("product_id is not null").join(
+        carried, ["session_id", "block"]).select("session_id", "product_id", F.coalesce("search", "carried")["raw"].alias("raw"))
+    counted = views.filter("raw is not null").groupBy("raw", "product_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
+    phrases = counted.select("raw").distinct().withColumn("keyword", normalise_phrase("raw"))
+    return counted.join(phrases, "raw").filter(F.col("keyword") != "").groupBy("keyword", "product_id").agg(
+        F.sum("n").alias("views"), F.count_distinct("session_id").alias("sessions"))
+
+
 def conversion_by_hour_and_weekday(click_stream: DataFrame) -> DataFrame:
     """Sessions and booked sessions per ISO weekday (1 = Monday) and UTC hour of first click.
 

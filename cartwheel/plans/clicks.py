@@ -105,3 +105,8 @@ def search_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
 def conversion_by_hour_and_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions and booked sessions per weekday and UTC hour of the first click."""
     return clicks.conversion_by_hour_and_weekday(read_fact(spark, folder, "click_stream"))
+
+
+def search_product_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Products opened after each normalised search phrase, with views and sessions."""
+    return clicks.search_product_views(read_fact(spark, folder, "click_stream"))

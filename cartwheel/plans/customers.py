@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import customers
+from cartwheel.operators import accounts, customers, recommendations
 from cartwheel.session import work_folder
 from cartwheel.sources.tables import read_fact, read_table
 
@@ -40,3 +40,13 @@ def shopper_profile_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
     """Per repeat customer: orders and median/mean days between consecutive orders."""
     return customers.repeat_purchase_intervals(read_fact(spark, folder, "transactions"))
+
+
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of accounts linked by bookings in two or more common sessions."""
+    return accounts.linked_accounts(read_fact(spark, folder, "transactions"))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten products for each customer that they have not bought, best first."""
+    return recommendations.product_recommendations(read_fact(spark, folder, "transactions"))

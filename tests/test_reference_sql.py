@@ -42,7 +42,8 @@ def odd_folder(data_root):
 ODD_CHECKS = ["top_categories", "category_revenue_rollup", "transaction_lines",
               "basket_parse_quarantine", "transaction_total_mismatch", "duplicate_product_ids",
               "category_label_collisions", "products_without_category", "session_summary",
-              "event_transition_counts", "shopper_profile_quarantine", "signup_cohort_retention"]
+              "event_transition_counts", "shopper_profile_quarantine", "signup_cohort_retention",
+              "search_product_views", "linked_accounts", "product_recommendations"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
