@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.frames import text_blocks, texts
+from cartwheel.llm.memory import Memory
 from cartwheel.llm.prefixes import PrefixTable
 
 #: How byte-level tokenizers cut text before merging.
@@ -28,34 +30,34 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-class TokenCounter(dict):
+def weigh(text: str, _) -> int:
+    """About what an entry of a text and a number takes."""
+    return 150 + len(text)
+
+
+class TokenCounter:
     """Token counts of stretches of text, computed once each and then remembered."""
 
-    def __init__(self, model: str, remembered: int = 400_000):
-        super().__init__()
+    def __init__(self, model: str):
         spec = json.loads(model)
         ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(spec["model"]["merges"])}
         self.table = PrefixTable(list(spec["model"]["vocab"]), lambda a, b: ranks.get((a, b)))
-        self.letters, self.remembered = dict(enumerate(byte_letters())), remembered
+        self.letters = dict(enumerate(byte_letters()))
+        self.pieces = Memory(lambda piece: len(self.table.tokens(self.spelled(piece))), weigh)
+        self.stretches = Memory(lambda stretch: sum(map(self.pieces.__getitem__, SPLIT.findall(stretch))), weigh)
         special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
 
     def spelled(self, piece: str) -> str:
         return piece.encode().decode("latin-1").translate(self.letters)
 
-    def __missing__(self, stretch: str) -> int:
-        if len(self) >= self.remembered:
-            self.clear()
-        count = self[stretch] = sum(len(self.table.tokens(self.spelled(p))) for p in SPLIT.findall(stretch))
-        return count
-
     def parts(self, text: str) -> list[str]:
         """Plain text between special tokens, which count one each."""
         return self.special.split(text) if self.special.search(text) else [text]
 
     def count(self, text: str) -> int:
         parts = self.parts(text)
-        return sum(sum(map(self.__getitem__, STRETCH.findall(p))) for p in parts) + len(parts) - 1
+        return sum(sum(map(self.stretches.__getitem__, STRETCH.findall(p))) for p in parts) + len(parts) - 1
 
     def fitting(self, text: str, budget: int) -> int:
         """Characters of the longest stable prefix of ``text`` with at most ``budget`` tokens.
@@ -73,7 +75,7 @@ class TokenCounter(dict):
                     return best
                 best = at
             stretches = STRETCH.findall(part)
-            totals = used + np.cumsum([0, *map(self.__getitem__, stretches)])
+            totals = used + np.cumsum([0, *map(self.stretches.__getitem__, stretches)])
             whole = int(np.searchsorted(totals, budget, "right")) - 1
             done = "".join(stretches[:whole])
             if done.strip():
@@ -95,6 +97,12 @@ class TokenCounter(dict):
         return len(text)
 
 
+@lru_cache(maxsize=1)
+def token_counter(model: str) -> TokenCounter:
+    """One counter for each Python worker, so that later tasks know the words of earlier ones."""
+    return TokenCounter(model)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 1024, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, n_tokens, n_fitting): exact token counts of whole texts.
@@ -110,7 +118,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, budget: int = 1024, id_co
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def count(batches):
-        counter = TokenCounter(model.value)
+        counter = token_counter(model.value)
         for part in text_blocks(batches):
             cells = part.column("text").to_pylist()
             whole = [c.decode("utf-8", "replace") for c in cells]
