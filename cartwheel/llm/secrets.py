@@ -8,6 +8,7 @@ seen, then joins the findings back to every path.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,24 +48,58 @@ RULES = BASE_RULES + [
 ]
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def each_once(items: Column) -> Column:
+    """The distinct items, sorted. Equal ones are neighbours then, so one pass finds them."""
+    return bound(F.array_sort(items), lambda s: F.filter(s, lambda x, i: (i == 0) | (x != F.get(s, i - 1))))
+
+
+def scan(items: Column, carry: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]],
+         last: Callable[[Column], Column] | None = None, block: int = 256) -> Column:
+    """An array of type ``kind`` with what ``step`` gives for each item, as (next carry, output).
+
+    ``last`` makes one more element of the final carry. Outputs are collected in
+    blocks: adding each to one long array would copy all earlier ones every time.
+    """
+    empty, blocks = F.array().cast(f"array<{kind}>"), F.array().cast(f"array<array<{kind}>>")
+
+    def add(state: Column, item: Column) -> Column:
+        return bound(F.struct(*(c.alias(n) for c, n in zip(step(state["carry"], item), ("carry", "out")))),
+                     lambda r: F.struct(r["carry"].alias("carry"), F.concat(state["out"], F.array(r["out"])).alias("out")))
+
+    def add_block(state: Column, part: Column) -> Column:
+        inner = F.aggregate(part, F.struct(state["carry"].alias("carry"), empty.alias("out")), add)
+        return bound(inner, lambda r: F.struct(r["carry"].alias("carry"), F.concat(state["out"], F.array(r["out"])).alias("out")))
+
+    def end(state: Column) -> Column:
+        whole = F.flatten(state["out"])
+        return whole if last is None else F.concat(whole, F.array(last(state["carry"])))
+
+    parts = bound(items, lambda every: F.transform(F.sequence(F.lit(0), F.floor((F.size(every) - 1) / block).cast("int")),
+                                                   lambda b: F.slice(every, b * block + 1, block)))
+    return F.aggregate(parts, F.struct(carry.alias("carry"), blocks.alias("out")), add_block, end)
+
+
 def spans(text: Column, rule: Rule, rank: int) -> Column:
     """Spans of the rule's matches, leftmost first and without overlap, in code points."""
     pattern = F.lit(rule.pattern)
     between = F.split(text, rule.pattern, -1)
     matched = F.regexp_extract_all(text, pattern, F.lit(0))
     judged = matched if rule.group == 0 else F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    each = F.arrays_zip(between.alias("before"), matched.alias("all"), judged.alias("judged"))
-    empty = F.from_json(F.lit("[]"), f"array<{SPAN}>")
+    sizes = F.arrays_zip(*(F.transform(a, F.length).alias(n) for a, n in ((between, "before"), (matched, "all"), (judged, "judged"))))
 
-    def step(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["before"])
-        end = start + F.coalesce(F.length(m["all"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.key).alias("rule"), end.alias("end"))
-        kept = F.when(F.length(m["judged"]) >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), kept.alias("found"))
+    def step(at: Column, m: Column) -> tuple[Column, Column]:
+        start = at + m["before"]
+        end = start + F.coalesce(m["all"], F.lit(0))
+        return end, F.when(m["judged"] >= rule.least, F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.key).alias("rule"), end.alias("end")))
 
-    found = F.aggregate(each, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda s: s["found"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(empty)
+    found = F.filter(scan(sizes, F.lit(0), SPAN, step), F.isnotnull)
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.from_json(F.lit("[]"), f"array<{SPAN}>"))
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
@@ -98,7 +133,7 @@ def scanned(rows: DataFrame, text: Column, ledger: str, rules: list[Rule]) -> Da
     # Stored, so that the join below is free to split a text that very many paths hold.
     known = stored(
         read_ledger(spark, ledger).filter(F.size("findings") > 0)
-        .groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(current)))).alias("findings")), "findings")
+        .groupBy("blob").agg(each_once(F.flatten(F.collect_list(current))).alias("findings")), "findings")
     whole = F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("row")
     return rows.select(whole, blob).join(known, "blob", "left").select(
         "row", F.coalesce("findings", nothing).alias("findings"))
@@ -129,15 +164,18 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: list[Rule] = RULES, text
     """
     text = F.col("row")[text_col]
 
-    def step(state: Column, f: Column) -> Column:
-        fresh = f["start"] >= state["at"]  # an overlapping span continues the mask before it
-        gap = F.substring(text, state["at"] + 1, F.greatest(f["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(f["end"], state["at"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"))
+    def masked(points: Column) -> Column:
+        """The text, given as four bytes for each code point, with spans masked."""
+        def between(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(points, start * 4 + 1, (end - start) * 4), "UTF-32")
+
+        def step(at: Column, f: Column) -> tuple[Column, Column]:
+            # An overlapping span continues the mask before it.
+            return F.greatest(f["end"], at), F.when(f["start"] >= at, F.concat(between(at, f["start"]), F.lit(mask))).otherwise("")
+
+        return F.array_join(scan(F.col("findings"), F.lit(0), "string", step, lambda at: between(at, (F.octet_length(points) / 4).cast("int"))), "")
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("findings", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    clean = F.when(F.size("findings") > 0, masked).otherwise(text)
+    clean = F.when(F.size("findings") > 0, bound(F.encode(text, "UTF-32"), masked)).otherwise(text)
     return scanned(docs, F.col(f"`{text_col}`"), ledger, rules).select(
         *((clean if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns))
 
