@@ -28,10 +28,15 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows without an id stay."""
-    kept = near_duplicates(docs).filter("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id is null")).select(*(F.col(f"`{c}`") for c in docs.columns))
+    """One document of each group of near-duplicates, and all texts that are like no other.
+
+    Rows are told apart by a key of their own, so different texts that share an
+    id, or have none, are judged apart. Texts without words stay.
+    """
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), whole.alias("row")), "keyed-documents")
+    kept = near_duplicates(rows.select("key", "row.text"), id_col="key").filter("kept").select(F.col("doc_id").alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
