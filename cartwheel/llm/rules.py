@@ -1,16 +1,18 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-A rule rejects texts whose measure exceeds a cutoff. A cutoff is used only if
-labelled good documents prove, with an exact binomial bound, that it rejects
-few good documents of its stratum. All candidate cutoffs are tested together,
-so the chance of any wrong certificate stays below one level (Bonferroni).
+A text is as *severe* as the worst of its measures, each in its own unit, and is
+rejected beyond a cutoff. A cutoff is used only if labelled good documents
+prove, with an exact binomial bound, that it rejects few good documents of its
+stratum. Cutoffs are tested from the mildest on, up to the first that fails:
+in such a fixed sequence every test may use the whole level. The level is shared
+among the strata, so the chance of any wrong certificate stays below it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.frames import stored
@@ -18,9 +20,11 @@ from cartwheel.llm.frames import stored
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: Share of texts' characters or words beyond which a rule may reject; candidates for every measure.
+#: Candidate cutoffs of the severity.
 CUTOFFS = [0.01, 0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
-MEASURES = ["symbols", "capitals", "exclamations", "repeated_lines", "repeated_words"]
+#: Shares of a text's characters, lines or words, and the share that counts as a severity of 1.
+#: Prose has hardly any symbols or exclamation marks, but often some capitals and repeated lines.
+MEASURES = {"symbols": 0.25, "capitals": 1.0, "exclamations": 0.25, "repeated_lines": 1.0, "repeated_words": 1.0}
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -110,41 +114,37 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.when(k >= n * rate, F.lit(1.0)).otherwise(F.exp(top) * sums)
 
 
+def severity() -> Column:
+    """The largest measure of a text, each in units of its own."""
+    return F.greatest(*(F.col("measures")[m] / unit for m, unit in MEASURES.items()))
+
+
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, false_rejection: float = 0.02, level: float = 0.05,
                       label_col: str = "quality") -> DataFrame:
-    """(stratum, cutoffs map): the cutoffs that labelled documents certify.
+    """(stratum, cutoff): the severity beyond which texts of each stratum may be rejected.
 
     With probability 1 - ``level``, at most ``false_rejection`` of the good
-    documents of any stratum are rejected by all its rules together. Among the
-    certified cutoffs of a measure, the one that catches the most bad documents
-    for the fewest good ones is taken, and none if it catches no bad ones.
-    Documents with null or conflicting labels are left out.
+    documents of any stratum are rejected. Among the certified cutoffs, the one
+    that catches the most bad documents for the fewest good ones is taken, and
+    none if it catches no bad ones. Documents with null or conflicting labels
+    are left out. About 220 good labels certify a cutoff that rejects none of them.
     """
     verdict = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label_col).alias("label")).groupBy("doc_id").agg(
         F.min("label").alias("label"), F.max("label").alias("other")).filter("label = other and label in (0, 1)")
-    labelled = measured.filter("not base_failed").join(verdict, "doc_id")
-    each = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.col("measures")[m].alias("value")) for m in MEASURES)))
-    passed = F.aggregate(F.array(*map(F.lit, CUTOFFS)), F.lit(0), lambda n, c: n + F.when(F.col("value") > c, 1).otherwise(0))
-    bins = labelled.select("stratum", "label", each.alias("m")).select("stratum", "label", "m.*").groupBy(
-        "stratum", "measure", passed.alias("passed")).agg(
-        F.count_if(F.col("label") == 1).alias("good"), F.count_if(F.col("label") == 0).alias("bad"))
-    tried = F.posexplode(F.array(*map(F.lit, CUTOFFS)))
-    totals = bins.groupBy("stratum", "measure").agg(
-        F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"), F.collect_list(F.struct("passed", "good", "bad")).alias("bins"))
-
-    def beyond(kind: str) -> Column:
-        return F.aggregate("bins", F.lit(0).cast("long"), lambda n, b: n + F.when(b["passed"] > F.col("place"), b[kind]).otherwise(0))
-
-    tests = totals.select("*", tried.alias("place", "cutoff")).withColumns({"good": beyond("good"), "bad": beyond("bad")})
-    n_tests = F.lit(len(CUTOFFS) * len(MEASURES)) * F.coalesce(F.col("strata"), F.lit(1))
+    labelled = measured.filter("not base_failed").join(verdict, "doc_id").select("stratum", "label", severity().alias("severity"))
+    beyond = [F.count_if((F.col("severity") > c) & (F.col("label") == label)) for c in CUTOFFS for label in (1, 0)]
+    tests = [F.struct(F.lit(c).alias("cutoff"), good.alias("good"), bad.alias("bad")) for c, good, bad in zip(CUTOFFS, beyond[::2], beyond[1::2])]
+    totals = labelled.groupBy("stratum").agg(
+        F.count_if(F.col("label") == 1).alias("n_good"), F.count_if(F.col("label") == 0).alias("n_bad"), F.array(*tests).alias("tests"))
+    strata = totals.agg(F.count("*").alias("strata"))  # one row
+    tried = totals.crossJoin(F.broadcast(strata)).select("stratum", "n_good", "n_bad", "strata", F.inline("tests")).withColumn(
+        "chance", binomial_tail(F.col("good"), F.col("n_good"), false_rejection))
+    milder = Window.partitionBy("stratum").orderBy(F.desc("cutoff"))
     gain = F.try_divide("bad", "n_bad") - 10 * F.try_divide("good", "n_good")
     return (
-        tests.crossJoin(F.broadcast(totals.agg(F.count_distinct("stratum").alias("strata"))))  # one row
-        .filter((F.col("bad") > 0) & (gain > 0)
-                & (binomial_tail(F.col("good"), F.col("n_good"), false_rejection / len(MEASURES)) <= level / n_tests))
-        .groupBy("stratum", "measure").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
-        .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
-    )
+        tried.withColumn("worst", F.max("chance").over(milder))
+        .filter((F.col("worst") <= level / F.col("strata")) & (F.col("bad") > 0) & (gain > 0))
+        .groupBy("stratum").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, false_rejection: float = 0.02, level: float = 0.05,
@@ -152,17 +152,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, false_rejection: float = 0
     """One verdict per document: its counts, ``base_failed`` and ``kept``.
 
     Fixed rules fail texts of fewer than 20 words and texts with over 30 percent
-    of their words in repeated runs of eight. The others pass unless a measure
-    exceeds a cutoff certified for their stratum; where labels are too few to
-    certify one, nothing more is rejected. Null and empty texts fail; a null
+    of their words in repeated runs of eight. The others pass unless
+    their severity exceeds the cutoff certified for their stratum; where labels
+    are too few to certify one, nothing more is rejected. Null and empty texts fail; a null
     stratum is a stratum of its own; repeated rows are each judged.
     """
     measured = stored(text_measures(docs, id_col, text_col, stratum_col), "measures")
     cutoffs = certified_cutoffs(measured, labels, false_rejection, level)
-    beyond = [F.coalesce(F.col("measures")[m] > F.try_element_at("cutoffs", F.lit(m)), F.lit(False)) for m in MEASURES]
-    rejected = beyond[0]
-    for b in beyond[1:]:
-        rejected = rejected | b
+    rejected = F.coalesce(severity() > F.col("cutoff"), F.lit(False))
     return measured.join(cutoffs, "stratum", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~rejected).alias("kept"))
