@@ -13,27 +13,34 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from cartwheel.llm.frames import count_groups, covered, lists, packed_rows, stored, text_blocks, texts, unpacked
 
-#: Multiplier of the rolling hash; arithmetic is modulo 2**64.
-BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Multipliers of the two rolling hashes; arithmetic is modulo 2**64.
+BASES = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
 
 
 def window_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """Rabin-Karp hash of each run of ``size`` words, by its first word."""
+    """Two Rabin-Karp hashes of each run of ``size`` words, by its first word."""
     n = len(words) - size + 1
     if n <= 0:
-        return np.zeros(0, np.uint64)
-    codes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        return np.zeros((0, 2), np.uint64)
+    codes = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.uint64).reshape(-1, 2)
     hashes = codes[:n].copy()
     for k in range(1, size):
-        hashes *= BASE
+        hashes *= BASES
         hashes += codes[k : k + n]
     return hashes
 
 
+def first_of_equal(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Which entries of sorted hashes differ from the one before."""
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
+    return new
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id",
                              text_col: str = "text", group_size: int = 2_000_000) -> DataFrame:
     """(doc_id, text, n_words, n_removed): texts without passages of earlier documents.
@@ -47,7 +54,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
 
     Each task keeps only the smallest document of a window it meets, so a
     passage in a third of all documents costs one entry per task, and the
-    entries of about ``group_size`` windows are counted together.
+    entries of about ``group_size`` windows are counted together. Windows are
+    compared by 96 bits of hashes: by calculation, 100 TB of text then hold one
+    false match with a chance of about a thousandth.
     """
     rows = texts(docs, id_col, text_col)
     known = rows.filter("doc_id is not null")
@@ -61,22 +70,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
             hashes = window_hashes(list(chain.from_iterable(words)), window)
             at = np.repeat(np.arange(len(ids)), counts)
             inside = at[: len(hashes)] == at[window - 1 :][: len(hashes)]
-            hashes, owner = hashes[inside], ids[at[: len(hashes)][inside]]
+            owner = ids[at[: len(hashes)][inside]]
+            hashes, checks = hashes[inside, 0], (hashes[inside, 1] >> np.uint64(32)).astype(np.uint32)
             if not len(hashes):
                 continue
-            order = np.lexsort((owner, hashes))
-            hashes, owner = hashes[order], owner[order]
-            new = np.diff(hashes, prepend=hashes[:1] ^ np.uint64(1)) != 0
+            order = np.lexsort((owner, checks, hashes))
+            hashes, checks, owner = hashes[order], checks[order], owner[order]
+            new = first_of_equal(hashes, checks)
             first = owner[np.flatnonzero(new)][np.cumsum(new) - 1]
             late = owner > first
             if late.any():
                 spot = np.full(late.sum(), int(hashes[0] % np.uint64(groups)))
-                yield packed_rows(spot, {"hashes": hashes[late], "owners": owner[late]}, late=True)
-            sent, owner = hashes[new], first[new]
+                yield packed_rows(spot, {"hashes": hashes[late], "checks": checks[late], "owners": owner[late]}, late=True)
+            sent, checks, owner = hashes[new], checks[new], first[new]
             by_doc = np.argsort(owner, kind="stable")  # long equal runs pack well
-            sent, owner = sent[by_doc], owner[by_doc]
+            sent, checks, owner = sent[by_doc], checks[by_doc], owner[by_doc]
             yield packed_rows((sent % np.uint64(groups)).astype(np.int64),
-                              {"hashes": sent, "owners": owner}, late=False)
+                              {"hashes": sent, "checks": checks, "owners": owner}, late=False)
 
     def count(table: pa.Table) -> pa.Table:
         late = table.column("late").to_numpy()
@@ -85,15 +95,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
             part = table.filter(pa.array(late == flag))
             hashes.append(unpacked(part.column("hashes"), np.uint64))
             owners.append(unpacked(part.column("owners"), np.int64))
-        order = np.lexsort((owners[0], hashes[0]))
+        checks = unpacked(table.filter(pa.array(~late)).column("checks"), np.uint32)
+        order = np.lexsort((owners[0], checks, hashes[0]))
         key, owner = hashes[0][order], owners[0][order]
-        new = np.diff(key, prepend=key[:1] ^ np.uint64(1)) != 0
+        new = first_of_equal(key, checks[order])
         repeated = owner > owner[np.flatnonzero(new)][np.cumsum(new) - 1] if len(key) else new
         return pa.table({"owner": np.concatenate([owner[repeated], owners[1]]),
                          "hash": np.concatenate([key[repeated], hashes[1]]).view(np.int64)})
 
     marks = stored(
-        known.mapInArrow(send, "group long, late boolean, hashes binary, owners binary")
+        known.mapInArrow(send, "group long, late boolean, hashes binary, checks binary, owners binary")
         .groupBy("group").applyInArrow(count, "owner long, hash long"),
         "passages",
     )
@@ -107,7 +118,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
                 words = text.split()
                 gone = np.zeros(len(words), bool)
                 if a < b:
-                    starts = np.flatnonzero(np.isin(window_hashes(words, window), hashes[a:b]))
+                    starts = np.flatnonzero(np.isin(window_hashes(words, window)[:, 0], hashes[a:b]))
                     gone = covered(len(words), starts, starts + window)
                 kept = [w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words
                 out.append((b" ".join(kept), len(words), int(gone.sum())))
