@@ -14,7 +14,7 @@ class Memory(dict):
     live on only if they are asked for again. Frequent ones therefore stay.
     """
 
-    def __init__(self, compute: Callable[[Any], Any], weigh: Callable[[Any, Any], int], limit: int = 96 << 20):
+    def __init__(self, compute: Callable[[Any], Any], weigh: Callable[[Any, Any], int], limit: int = 16 << 20):
         super().__init__()
         self.compute, self.weigh, self.limit = compute, weigh, limit
         self.older: dict = {}

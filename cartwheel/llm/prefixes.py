@@ -26,7 +26,7 @@ class PrefixTable:
     vocabulary stay single and merge with nothing.
     """
 
-    def __init__(self, pieces: list[str], rank: Callable[[str, str], float | None], remembered: int = 1_000_000):
+    def __init__(self, pieces: list[str], rank: Callable[[str, str], float | None], remembered: int = 250_000):
         self.rank, self.remembered = rank, remembered
         self.pairs: dict[tuple[str, str], bool] = {}
         self.tokens_grown: dict[str, tuple[list[str], Edge, Edge, bool]] = {}
