@@ -39,7 +39,7 @@ class PieceCoder:
                 or rules.remove_extra_whitespaces or not rules.add_dummy_prefix
                 or any(MARK in p.lstrip(MARK) for p in scores)):
             raise ValueError("only BPE models with identity normalization and leading space marks are covered")
-        self.table = PrefixTable(list(scores), lambda a, b: scores.get(a + b))
+        self.table = PrefixTable(list(scores), lambda a, b: scores.get(a + b), remembered=250_000)
         self.ids = {p.piece: i for i, p in enumerate(spec.pieces) if p.type == kinds.NORMAL}
         self.fallback = [i for i, p in enumerate(spec.pieces) if p.type == kinds.BYTE]
         byte_of = {i: bytes([b]) for b, i in enumerate(self.fallback)}
@@ -53,7 +53,7 @@ class PieceCoder:
         apart = "" if any(map(seam.search, scores)) else f"{MARK}*[{letters}]+|"
         rest = f"{MARK}*[^{letters if apart else ''}{MARK}{alone}]+|{MARK}+"
         self.part = re.compile(apart + rest + (f"|{alone}" if alone else ""))
-        self.parts = Memory(self.coded, weigh)
+        self.parts = Memory(self.coded, weigh, limit=32 << 20)
 
     def coded(self, part: str) -> tuple[int, ...]:
         out: list[int] = []
