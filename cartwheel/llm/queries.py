@@ -30,9 +30,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie in benchmark passages, and the items these come from."""
     found = contamination.benchmark_matches(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
-    items = F.array_sort(F.array_distinct("matches.item_id"))
-    return found.select("doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
-                        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
