@@ -54,8 +54,8 @@ def sorted_suffixes(codes: np.ndarray) -> np.ndarray:
 def suffix_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False) -> DataFrame:
     """Documents as shards of about 4 MB of text, each with its suffix array; write them to search them often.
 
-    A shard lists its documents' ids and numbers of words, its distinct words in
-    order, the number of every word (0 ends a document) and the suffix array.
+    A shard lists its documents' ids and numbers of words, its distinct words,
+    the number of every word (0 ends a document) and the suffix array.
     Null and empty texts have no words; repeated rows are kept. ``keep_row``
     adds the whole input rows; otherwise other columns are not read.
     """
@@ -67,8 +67,9 @@ def suffix_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def build(batches):
         for part in text_blocks(batches):
             words = [item_words(t) for t in part.column("text").to_pylist()]
-            flat = np.array([*chain.from_iterable(chain(w, (b"",)) for w in words)], object)
-            codes, vocabulary = pd.factorize(flat, sort=True)
+            # An empty word stands before and after every document, so that its number is 0.
+            codes, vocabulary = pd.factorize(np.array([b"", *chain.from_iterable(chain(w, (b"",)) for w in words)], object))
+            codes = codes[1:]
             ends = pa.array([0, len(words)], pa.int32())
             yield pa.RecordBatch.from_arrays([
                 pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(ends, part.column("doc_id")),
