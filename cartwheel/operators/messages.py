@@ -20,7 +20,7 @@ from cartwheel.functions.payload import (
     payload_event_time,
     payload_seconds,
 )
-from cartwheel.functions.times import utc_hour
+from cartwheel.functions.times import utc_date, utc_hour
 from cartwheel.operators.scoring import threshold_prediction
 
 # Payload keys of a click message, as the shop's producer writes them.
@@ -114,6 +114,32 @@ def prediction_rate_hourly(envelopes: DataFrame, threshold: float = 1.0) -> Data
     )
 
 
+def scorer_accuracy_daily(envelopes: DataFrame, transactions: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Per UTC day of a session's first message: sessions, those predicted to book, those that did, and both.
+
+    A session is predicted when the threshold rule predicts 1 for any of its
+    messages; messages without a session id take no part. Precision and recall
+    are null where nothing was predicted or booked.
+    """
+    parsed = envelopes.select("timestamp", parse_payload(message_text("value")).alias("json"))
+    sessions = (
+        parsed.select("timestamp", first_value("json", "session_id").alias("session_id"),
+                      threshold_prediction("json", threshold).alias("prediction"))
+        .filter(F.col("session_id").isNotNull())
+        .groupBy("session_id")
+        .agg(F.min("timestamp").alias("start"), F.max("prediction").alias("predicted"))
+    )
+    booked = transactions.select("session_id").distinct().withColumn("booked", F.lit(1))
+    days = sessions.join(booked, "session_id", "left").groupBy(utc_date("start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("predicted").cast("bigint").alias("predicted"),
+        F.count("booked").alias("booked"),
+        F.coalesce(F.sum(F.col("predicted") * F.col("booked")), F.lit(0)).cast("bigint").alias("hits"),
+    )
+    return days.withColumns({name: F.when(F.col(of) > 0, F.col("hits") / F.col(of))
+                             for name, of in {"precision": "predicted", "recall": "booked"}.items()})
+
+
 def message_key_inventory(envelopes: DataFrame) -> DataFrame:
     """Payload keys with the number of messages carrying each and with a non-null first value."""
     parsed = envelopes.select(parse_payload(message_text("value")).alias("_json")).filter(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import messages
-from cartwheel.sources.tables import spread
+from cartwheel.sources.tables import read_fact, spread
 from cartwheel.sources.topics import Topic, read_topic
 
 TOPIC_NAME = "shop.clickstream.v1"
@@ -59,3 +59,8 @@ def topic_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
 def topic_sample_table(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     """The first 100 messages widened to one column per click payload key."""
     return messages.topic_sample_table(_envelopes(spark, folder), n)
+
+
+def scorer_accuracy_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, sessions that the threshold rule (1.0) predicted to book and sessions that did."""
+    return messages.scorer_accuracy_daily(_envelopes(spark, folder), read_fact(spark, folder, "transactions"), 1.0)

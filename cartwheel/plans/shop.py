@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import baskets, catalogue, revenue
+from cartwheel.operators import baskets, catalogue, revenue, sales
 from cartwheel.session import work_folder
 from cartwheel.sources.tables import load_tables, read_fact, read_table
 
@@ -190,3 +190,18 @@ def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders and revenue from first bookings versus repeat bookings."""
     (transactions,) = _tables(spark, folder, "transactions")
     return revenue.new_vs_returning_revenue(transactions)
+
+
+def basket_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, cost and margin per category label pair."""
+    return sales.basket_margin(*_tables(spark, folder, "product", "category", "transactions", "product_cost"))
+
+
+def product_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each product's sold units that customers sent back."""
+    return sales.product_return_rate(*_tables(spark, folder, "transactions", "returns"))
+
+
+def sales_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Shoppers, buyers, orders and revenue per home location."""
+    return sales.sales_by_location(*_tables(spark, folder, "transactions", "shoppers"))

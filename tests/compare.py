@@ -9,7 +9,7 @@ import math
 import duckdb
 
 SHOP_TABLES = ("transactions", "product", "category", "click_stream", "shoppers",
-               "topic_messages")
+               "topic_messages", "product_cost", "returns")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

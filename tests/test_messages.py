@@ -218,3 +218,13 @@ def test_batch_dedup_key(envelopes, local):
     got = dedup.deduplicated(envelopes)
     assert got.count() == len(keys)
     assert {r["dedup_key"] for r in got.collect()} == keys
+
+
+def test_scorer_accuracy_counts_sessions_by_day(spark):
+    sent = [("a", 5, "2025-03-01 23:59:00"), ("a", 0, "2025-03-02 00:10:00"), ("b", 0, "2025-03-01 10:00:00"),
+            ("c", 2, "2025-03-01 11:00:00"), ("d", 0, "2025-03-03 00:00:00"), (None, 9, "2025-03-04 00:00:00")]
+    rows = [(json.dumps({"session_id": s, "n": n}).encode(), at) for s, n, at in sent] + [(b"no payload", "2025-03-05 00:00:00")]
+    envelopes = spark.createDataFrame(rows, "value binary, at string").selectExpr("value", "cast(concat(at, 'Z') as timestamp) as timestamp")
+    booked = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("z",)], "session_id string")
+    got = {str(r.day): tuple(r)[1:] for r in messages.scorer_accuracy_daily(envelopes, booked).collect()}
+    assert got == {"2025-03-01": (3, 2, 2, 1, 0.5, 0.5), "2025-03-03": (1, 0, 0, 0, None, None)}

@@ -43,7 +43,8 @@ ODD_CHECKS = ["top_categories", "category_revenue_rollup", "transaction_lines",
               "basket_parse_quarantine", "transaction_total_mismatch", "duplicate_product_ids",
               "category_label_collisions", "products_without_category", "session_summary",
               "event_transition_counts", "shopper_profile_quarantine", "signup_cohort_retention",
-              "search_product_views", "linked_accounts", "product_recommendations"]
+              "search_product_views", "linked_accounts", "product_recommendations",
+              "basket_margin", "product_return_rate", "sales_by_location"]
 
 
 @pytest.mark.parametrize("name", ODD_CHECKS)
