@@ -13,7 +13,6 @@ from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,8 +67,8 @@ def suffix_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for part in text_blocks(batches):
             words = [item_words(t) for t in part.column("text").to_pylist()]
             # An empty word stands before and after every document, so that its number is 0.
-            codes, vocabulary = pd.factorize(np.array([b"", *chain.from_iterable(chain(w, (b"",)) for w in words)], object))
-            codes = codes[1:]
+            flat = pa.array([b"", *chain.from_iterable(chain(w, (b"",)) for w in words)], pa.large_binary()).dictionary_encode()
+            codes, vocabulary = flat.indices.to_numpy()[1:], flat.dictionary.to_pylist()
             ends = pa.array([0, len(words)], pa.int32())
             yield pa.RecordBatch.from_arrays([
                 pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(ends, part.column("doc_id")),
