@@ -9,6 +9,7 @@ and searched again with other benchmarks.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 from itertools import chain, repeat
 
@@ -50,6 +51,26 @@ def sorted_suffixes(codes: np.ndarray) -> np.ndarray:
     return order[np.count_nonzero(codes == 0) :]
 
 
+def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in blocks, each as one row with its words and their suffix array."""
+    for part in text_blocks(batches):
+        words = [item_words(t) for t in part.column("text").to_pylist()]
+        # An empty word stands before and after every document, so that its number is 0.
+        flat = pa.array([b"", *chain.from_iterable(chain(w, (b"",)) for w in words)], pa.large_binary()).dictionary_encode()
+        codes, vocabulary = flat.indices.to_numpy()[1:], flat.dictionary.to_pylist()
+        columns = {
+            "shard": pa.array([uuid.uuid4().hex]),
+            "doc_id": pa.ListArray.from_arrays([0, len(words)], part.column("doc_id")),
+            "sizes": pa.array([[len(w) for w in words]], pa.list_(pa.int64())),
+            "vocabulary": pa.array([b" ".join(vocabulary[1:])], pa.binary()),
+            "codes": pa.array([codes.astype(np.int32).tobytes()], pa.binary()),
+            "suffixes": pa.array([sorted_suffixes(codes).astype(np.int32).tobytes()], pa.binary()),
+        }
+        if "row" in part.schema.names:
+            columns["row"] = pa.ListArray.from_arrays([0, len(words)], part.column("row"))
+        yield pa.RecordBatch.from_pydict(columns)
+
+
 def suffix_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False) -> DataFrame:
     """Documents as shards of about 4 MB of text, each with its suffix array; write them to search them often.
 
@@ -62,23 +83,7 @@ def suffix_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     schema = T.StructType.fromDDL(SHARD)
     if keep_row:
         schema = schema.add("row", T.ArrayType(source.schema["row"].dataType))
-
-    def build(batches):
-        for part in text_blocks(batches):
-            words = [item_words(t) for t in part.column("text").to_pylist()]
-            # An empty word stands before and after every document, so that its number is 0.
-            flat = pa.array([b"", *chain.from_iterable(chain(w, (b"",)) for w in words)], pa.large_binary()).dictionary_encode()
-            codes, vocabulary = flat.indices.to_numpy()[1:], flat.dictionary.to_pylist()
-            ends = pa.array([0, len(words)], pa.int32())
-            yield pa.RecordBatch.from_arrays([
-                pa.array([uuid.uuid4().hex]), pa.ListArray.from_arrays(ends, part.column("doc_id")),
-                pa.array([[len(w) for w in words]], pa.list_(pa.int64())),
-                *(pa.array([x], pa.binary()) for x in (b" ".join(vocabulary[1:]), codes.astype(np.int32).tobytes(),
-                                                       sorted_suffixes(codes).astype(np.int32).tobytes())),
-                *([pa.ListArray.from_arrays(ends, part.column("row"))] if keep_row else []),
-            ], schema.names)
-
-    return source.mapInArrow(build, schema)
+    return source.mapInArrow(build_shards, schema)
 
 
 class Benchmark:
@@ -212,7 +217,9 @@ def find_passages(shards: DataFrame, benchmark: DataFrame, window: int = 10, ite
 
     Benchmarks are looked up in blocks of about ``block_bytes``, each in a job of
     its own whose result is stored, so a task holds one block at a time. For
-    more than one block, the shards must be stored too.
+    more than one block, the shards must be stored too. For one block, plain
+    texts (doc_id, text and perhaps row) do as well: each task then builds its
+    shards and searches them at once.
     """
     if not 1 <= window <= DEPTH:
         raise ValueError(f"window must be between 1 and {DEPTH} words")
@@ -222,13 +229,14 @@ def find_passages(shards: DataFrame, benchmark: DataFrame, window: int = 10, ite
     )
     blocks = count_blocks(benchmark, item_text_col, block_bytes)
     schema = T.StructType.fromDDL(FOUND)
-    keep_row = "row" in shards.columns
+    keep_row, built = "row" in shards.columns, "suffixes" in shards.columns
     if keep_row:
-        schema = schema.add("row", shards.schema["row"].dataType.elementType)
+        row = shards.schema["row"].dataType
+        schema = schema.add("row", row.elementType if built else row)
 
     def search(table):
         def run(batches):
-            for batch in batches:
+            for batch in batches if built else build_shards(batches):
                 for i in range(batch.num_rows):
                     cell = {name: batch.column(name)[i] for name in batch.schema.names}
                     sizes = cell["sizes"].values.to_numpy(zero_copy_only=False)
@@ -263,7 +271,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, i
                       text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
                       block_bytes: int = 4 << 20, keep_row: bool = False) -> DataFrame:
     """``find_passages`` over documents whose suffix shards serve this search alone."""
-    shards = suffix_shards(docs, id_col, text_col, keep_row)
     if count_blocks(benchmark, item_text_col, block_bytes) > 1:
-        shards = stored(shards, "suffix-shards")
+        shards = stored(suffix_shards(docs, id_col, text_col, keep_row), "suffix-shards")
+    else:
+        shards = texts(docs, id_col, text_col, keep_row)
     return find_passages(shards, benchmark, window, item_col, item_text_col, block_bytes)

@@ -59,7 +59,10 @@ def count_groups(docs: DataFrame, per_byte: float, group_size: int) -> int:
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into blocks of about ``limit`` bytes of text, one row at least."""
+    """The batches cut into blocks of about ``limit`` bytes of text, one row at least.
+
+    Python workers outlive their tasks, so freed Arrow memory is given back at the end.
+    """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False))
         start = 0
@@ -68,6 +71,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch], limit: int = 4 << 20, column:
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def packed_rows(group: np.ndarray, columns: dict[str, np.ndarray], **constants) -> pa.RecordBatch:
