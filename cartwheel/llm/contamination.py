@@ -53,7 +53,7 @@ def sorted_suffixes(codes: np.ndarray) -> np.ndarray:
 
 def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in blocks, each as one row with its words and their suffix array."""
-    for part in text_blocks(batches):
+    for part in text_blocks(batches, 1 << 20):
         words = [item_words(t) for t in part.column("text").to_pylist()]
         # An empty word stands before and after every document, so that its number is 0.
         flat = pa.array([b"", *chain.from_iterable(chain(w, (b"",)) for w in words)], pa.large_binary()).dictionary_encode()
@@ -72,7 +72,7 @@ def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def suffix_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_row: bool = False) -> DataFrame:
-    """Documents as shards of about 4 MB of text, each with its suffix array; write them to search them often.
+    """Documents as shards of about 1 MB of text, each with its suffix array; write them to search them often.
 
     A shard lists its documents' ids and numbers of words, its distinct words,
     the number of every word (0 ends a document) and the suffix array.
