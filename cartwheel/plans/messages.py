@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import messages
-from cartwheel.sources.tables import read_fact, spread
+from cartwheel.sources.tables import read_fact, spread, stored_path
 from cartwheel.sources.topics import Topic, read_topic
 
 TOPIC_NAME = "shop.clickstream.v1"
@@ -13,8 +13,8 @@ TOPIC_NAME = "shop.clickstream.v1"
 
 def folder_topic(folder: str, table: str = "topic_messages",
                  min_partitions: int | None = None) -> Topic:
-    """The click topic stored as ``<folder>/<table>.parquet`` envelopes."""
-    return Topic(TOPIC_NAME, path=folder, glob=f"{table}.parquet", min_partitions=min_partitions)
+    """The click topic stored as ``<folder>/<table>.parquet`` envelopes, a file or a folder of files."""
+    return Topic(TOPIC_NAME, path=stored_path(folder, table), min_partitions=min_partitions)
 
 
 def _envelopes(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,14 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return spark.read.format(fmt).load(path)
 
 
+def stored_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    """A pattern for table ``name``, stored as one file or as a folder of files.
+
+    Streams read a folder by its path, but a single file only by a pattern.
+    """
+    return _join(folder, f"{name}.{fmt[:-1]}[{fmt[-1]}]")
+
+
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     """Headered CSV as all-text columns; doubled quotes are literal quotes."""
     return (

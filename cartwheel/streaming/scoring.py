@@ -56,10 +56,10 @@ def start_scoring(spark: SparkSession, topic: Topic, output_path: str, checkpoin
     return _trigger(writer, trigger).start()
 
 
-def run_until_caught_up(query: StreamingQuery, timeout_s: float = 600) -> None:
-    """Wait for an available-now query to finish; raise if it failed or ran too long."""
+def run_until_caught_up(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an available-now query to finish; raise if it failed or ran longer than ``timeout_s``."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
