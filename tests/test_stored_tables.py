@@ -54,6 +54,7 @@ def stored(tmp_path_factory):
 @pytest.mark.parametrize("job", [
     messages.decode_messages,
     streams.purchase_propensity_stream,
+    streams.score_clickstream,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, stored, job):
     single, parts = (rows_of_spark(job(spark, folder)) for folder in stored)
