@@ -55,6 +55,7 @@ def stored(tmp_path_factory):
     messages.decode_messages,
     streams.purchase_propensity_stream,
     streams.score_clickstream,
+    streams.score_clickstream_custom,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, stored, job):
     single, parts = (rows_of_spark(job(spark, folder)) for folder in stored)
