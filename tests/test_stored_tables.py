@@ -56,6 +56,7 @@ def stored(tmp_path_factory):
     streams.purchase_propensity_stream,
     streams.score_clickstream,
     streams.score_clickstream_custom,
+    streams.score_clickstream_default,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, stored, job):
     single, parts = (rows_of_spark(job(spark, folder)) for folder in stored)
