@@ -13,7 +13,7 @@ from cartwheel.operators import models
 from cartwheel.operators.scoring import event_name_scorer, threshold_scorer
 from cartwheel.plans.messages import folder_topic
 from cartwheel.session import materialize, work_folder
-from cartwheel.sources.tables import read_fact, read_table
+from cartwheel.sources.tables import read_fact, read_table, stored_path
 from cartwheel.streaming import dedup, propensity, revenue, scoring, tail, visits, windows
 
 LOG_VIEW = ("value", "timestamp", "event_time", "prediction")
@@ -85,9 +85,9 @@ def top_categories_stream(spark: SparkSession, folder: str, top_n: int = 10) ->
     work = work_folder(spark, "top-categories-stream")
     schema = read_table(spark, folder, "transactions").schema
     query = revenue.start_top_categories(
-        spark, folder, schema, read_table(spark, folder, "product"),
+        spark, stored_path(folder, "transactions"), schema, read_table(spark, folder, "product"),
         read_table(spark, folder, "category"), f"{work}/out", f"{work}/checkpoint",
-        top_n=top_n, glob="transactions.parquet", trigger="available_now",
+        top_n=top_n, trigger="available_now",
     )
     scoring.run_until_caught_up(query)
     return revenue.current_ranking(spark, f"{work}/out")
