@@ -59,6 +59,7 @@ def stored(tmp_path_factory):
     streams.score_clickstream_default,
     streams.stream_dedup_messages,
     streams.top_categories_stream,
+    streams.topic_tail,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, stored, job):
     single, parts = (rows_of_spark(job(spark, folder)) for folder in stored)
