@@ -60,6 +60,7 @@ def stored(tmp_path_factory):
     streams.stream_dedup_messages,
     streams.top_categories_stream,
     streams.topic_tail,
+    streams.visits_stream,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, stored, job):
     single, parts = (rows_of_spark(job(spark, folder)) for folder in stored)
