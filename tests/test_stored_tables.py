@@ -61,6 +61,7 @@ def stored(tmp_path_factory):
     streams.top_categories_stream,
     streams.topic_tail,
     streams.visits_stream,
+    streams.windowed_event_counts_stream,
 ], ids=lambda job: job.__name__)
 def test_a_table_may_be_a_folder_of_files(spark, stored, job):
     single, parts = (rows_of_spark(job(spark, folder)) for folder in stored)
