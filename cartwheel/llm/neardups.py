@@ -31,7 +31,7 @@ SCALE = 1.02
 def shingles(text: bytes, size: int) -> np.ndarray:
     """Sorted distinct hashes of runs of ``size`` lower-cased words; of all words if there are fewer."""
     words = text.translate(LOWER).split()
-    return np.unique(window_hashes(words, min(size, len(words)))) if words else np.zeros(0, np.uint64)
+    return np.unique(window_hashes(words, min(size, len(words)))[:, 0]) if words else np.zeros(0, np.uint64)
 
 
 def band_count(similarity: float, missed: float = 1e-6) -> int:
