@@ -9,7 +9,8 @@ Two CSV dialects are supported:
 * ``click_csv_scan``: a click log exported as UTF-8 CSV with any header. Quoted
   cells may hold line breaks, and empty cells read as empty text. Multi-line
   records make a file unsplittable, so this reader scales with the number of
-  files rather than their size.
+  files rather than their size: export a large log as a folder of files
+  (``write_csv`` with ``rows_per_file``).
 
 ``read_table`` reads a table stored as Parquet (or CSV) under a folder by name.
 """
@@ -128,13 +129,15 @@ def table_inventory(spark: SparkSession, tables: dict) -> DataFrame:
     return out
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write headered UTF-8 CSV readable by ``csv_scan``.
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int | None = None) -> None:
+    """Write headered UTF-8 CSV readable by ``csv_scan``, as a folder of files.
 
     Cells holding a comma, quote, line break or leading/trailing space are
-    quoted, with inner quotes doubled. Null cells are written empty.
+    quoted, with inner quotes doubled. Null cells are written empty. With
+    ``rows_per_file`` no file holds more rows, so that tasks can share the
+    reading of records that span lines.
     """
-    (
+    writer = (
         df.write.mode(mode)
         .option("header", True)
         .option("quote", '"')
@@ -143,8 +146,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
-        .csv(path)
     )
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.csv(path)
 
 
 def round_trip_counts(table_name: str, written: DataFrame, read_back: DataFrame) -> DataFrame:

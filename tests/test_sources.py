@@ -59,6 +59,16 @@ def test_click_csv_keeps_line_breaks_and_empty_text(spark, scratch):
     ]
 
 
+def test_a_log_in_several_files_is_read_by_several_tasks(spark, scratch):
+    # Made-up click rows for the test, with a quoted line break in every cell of the last column.
+    log = spark.createDataFrame([(f"s{i}", f'{{"q": "red\n{i}"}}') for i in range(40)], "sid string, meta string").coalesce(1)
+    tables.write_csv(log, f"{scratch}/log.csv", rows_per_file=5)
+    back = tables.click_csv_scan(spark, f"{scratch}/log.csv")
+    assert sorted(back.collect()) == sorted(log.collect())
+    read_together = [len(rows) for rows in back.rdd.glom().collect()]
+    assert len(read_together) > 1 and max(read_together) < 40
+
+
 def test_backfill_publishes_every_row_with_stamps(spark, scratch):
     log = spark.createDataFrame(
         [(f"e{i:02d}", "s", None if i == 3 else "x") for i in range(12)] + [("e05", "s", "x")],
