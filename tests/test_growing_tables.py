@@ -22,12 +22,16 @@ def files(path):
 
 @pytest.fixture(scope="module")
 def transactions(spark, sf001):
-    return spark.read.parquet(os.path.join(sf001, "transactions.parquet")).cache()
+    table = spark.read.parquet(os.path.join(sf001, "transactions.parquet")).cache()
+    yield table
+    table.unpersist()
 
 
 @pytest.fixture(scope="module")
 def envelopes(spark, sf001):
-    return spark.read.parquet(os.path.join(sf001, "topic_messages.parquet")).cache()
+    table = spark.read.parquet(os.path.join(sf001, "topic_messages.parquet")).cache()
+    yield table
+    table.unpersist()
 
 
 def test_merged_orders_equal_a_fresh_table(spark, transactions, scratch):
