@@ -85,53 +85,94 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def differences(members: DataFrame, percent: int) -> DataFrame:
-    """(hub, node, component, n, far, place, shingle): the first shingles in which each set differs from its hub.
-
-    ``members`` has (hub, node, component, with_hub, hashes, hub_hashes). Two
-    sets differ in the shingles that only one of them has in its differences
-    from a common hub, ``far`` in number. So a similar set outside the
-    component must share some of these, most of them if the hub is near. By
-    how many it must be at least, one of the first far - shared + 1 is shared
-    too, in any order common to the hub's members. Shingles that the hub lacks
-    come first, as edits seldom add the same words twice.
+def common_shingles(members: DataFrame) -> DataFrame:
+    """(family, members, common): shingles that over an eighth of a family's sets have, each with its number of sets.
+
+    ``members`` has (family, node, hashes).
     """
-    part, most = (100 - percent) / (100 + percent), (100 - percent) / percent
+    def count(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                block = batch.slice(at, 256)
+                families, sets = block.column("family").to_numpy(), block.column("hashes").to_pylist()
+                for family in np.unique(families):
+                    own = b"".join(sets[i] for i in np.flatnonzero(families == family))
+                    found, numbers = np.unique(np.frombuffer(own, np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"family": np.full(len(found), family), "shingle": found, "number": numbers})
+
+    sizes = members.groupBy("family").agg(F.count("*").alias("members"))
+    numbers = members.mapInArrow(count, "family long, shingle long, number long").groupBy("family", "shingle").agg(F.sum("number").alias("number"))
+    return numbers.join(sizes, "family").filter("8 * number > members").groupBy("family").agg(
+        F.first("members").alias("members"), F.collect_list(F.struct("shingle", "number")).alias("common"))
 
-    def first(batches):
+
+def differences(members: DataFrame, percent: int) -> DataFrame:
+    """(family, node, n, excess, apart): the shingles in which each set differs from its family's centre.
+
+    The centre has the shingles that over half of the family's sets have, so
+    differences are mostly a set's own edits. Those that fewest sets of the
+    family show come first. With a and b the excesses of two sets, which are
+    negative near the centre, the sets are similar if and only if they share
+    (a + b) / (200 + 2 * percent) or more of their differences.
+    """
+    def differ(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 block = batch.slice(at, 256)
-                picked, far, sizes = [], [], []
-                for own, hub, with_hub in zip(*(block.column(c).to_pylist() for c in ("hashes", "hub_hashes", "with_hub"))):
-                    a, b = np.frombuffer(own, np.uint64), np.frombuffer(hub, np.uint64)
-                    apart = np.concatenate([np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)])
-                    # Either set may be the one that is not linked with the hub.
-                    shared = (len(apart) + part * (len(b) - len(a))) / 2
-                    if not with_hub:
-                        shared = min(shared, len(apart) - most * len(a))
-                    picked.append(apart[: max(0, len(apart) - max(1, math.ceil(shared - 1e-9)) + 1)])
-                    far.append(len(apart)), sizes.append(len(a))
-                counts = np.array([len(p) for p in picked])
-                out = {c: np.repeat(block.column(c).to_numpy(), counts) for c in ("hub", "node", "component")}
-                yield pa.RecordBatch.from_pydict(out | {
-                    "n": np.repeat(sizes, counts), "far": np.repeat(far, counts),
-                    "place": np.concatenate([np.arange(n) for n in counts]), "shingle": np.concatenate(picked).view(np.int64)})
-
-    return members.mapInArrow(first, "hub long, node long, component long, n long, far long, place long, shingle long")
+                families, sets, common = block.column("family").to_numpy(), block.column("hashes").to_pylist(), block.column("common")
+                sizes, apart = np.zeros(len(sets), np.int64), [None] * len(sets)
+                for family in np.unique(families):
+                    rows = np.flatnonzero(families == family)
+                    known, total = common[int(rows[0])].values, block.column("members")[int(rows[0])].as_py()
+                    # A family without common shingles has an empty centre.
+                    shingle, number = (np.zeros(0, np.int64),) * 2 if known is None else (known.field(i).to_numpy() for i in (0, 1))
+                    central = 2 * number > total
+                    for i in rows:
+                        own = np.frombuffer(sets[i], np.int64)
+                        has = np.isin(shingle, own)
+                        shown = has != central
+                        rare = np.sort(np.setdiff1d(own, shingle[has], assume_unique=True))
+                        seldom = np.lexsort((shingle[shown], np.where(central, total - number, number)[shown]))
+                        sizes[i], apart[i] = len(own), np.concatenate([rare, shingle[shown][seldom]])
+                far = np.array([len(x) for x in apart])
+                yield pa.RecordBatch.from_pydict({
+                    "family": families, "node": block.column("node"), "n": sizes,
+                    "excess": (100 + percent) * far - (100 - percent) * sizes, "apart": pa.array(apart, pa.list_(pa.int64()))})
+
+    return members.join(common_shingles(members), "family", "left").mapInArrow(
+        differ, "family long, node long, n long, excess long, apart array<long>")
 
 
 def sharing_differences(apart: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components that may share enough of their differences from a hub to be similar."""
-    split = apart.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    one = apart.join(split.select("hub", "shingle"), ["hub", "shingle"])
-    two = one.select("hub", "shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "far", "place")))
+    """Pairs (a, b) of different components that may share enough of their differences to be similar.
+
+    ``apart`` also has each set's ``component``, the smallest excess in its
+    family as ``least``, and ``inner``: is it in one component with the set
+    that has it? All sets similar to that one are. So of a pair, one set is
+    not, and its excess is above -least. That tells how many differences the
+    pair must share, and by how many these are, one of the first
+    size(apart) - shared + 1 is shared too.
+    """
+    def first(least):
+        return F.size("apart") - F.ceil((F.col("excess") + least) / F.lit(200 + 2 * percent)) + 1
+
+    # Two outer sets share one of the early differences; an outer and an inner set, an early one of the inner set.
+    early, any_ = first(F.greatest("least", 1 - F.col("least"))), first(F.col("least"))
+    rows = apart.withColumn("early", early).withColumn("reach", F.when(F.col("inner"), early).otherwise(any_)).filter("reach > 0").select(
+        "family", "node", "component", "inner", "n", "excess", F.size("apart").alias("far"), "early",
+        F.posexplode(F.slice("apart", F.lit(1), F.col("reach").cast("int"))).alias("place", "shingle")).withColumn("early", F.expr("place < early"))
+    rows = stored(rows, "differences")
+    split = rows.groupBy("family", "shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("early").alias("any_early")).filter("low < high and any_early")
+    one = rows.join(split.select("family", "shingle"), ["family", "shingle"])
+    two = one.select("family", "shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n", "excess", "far", "place", "early")))
     left = F.least(F.col("far") - F.col("place"), F.col("other_far") - F.col("other_place"))
-    needed = (100 + percent) * (F.col("far") + F.col("other_far")) - (100 - percent) * (F.col("n") + F.col("other_n"))
-    return one.join(two, ["hub", "shingle"]).filter(
-        (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
-        & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & (2 * (100 + percent) * left >= needed)
-    ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    return one.filter("early").join(two, ["family", "shingle"]).filter(
+        F.when(F.col("other_early"), F.col("node") < F.col("other_node")).otherwise(F.col("inner"))
+        & (F.col("component") != F.col("other_component"))
+        & (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+        & ((200 + 2 * percent) * left >= F.col("excess") + F.col("other_excess"))
+    ).select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -148,7 +189,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     Documents with equal sets are one class from the start, so copies cost one
     row. In each band, members are compared with the smallest one; members that
-    stay in different components are compared if they differ from it alike.
+    stay in different components are compared if they differ alike from what
+    most of them share.
     """
     threshold = percent / 100
     bands = band_count(threshold)
@@ -232,18 +274,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     groups = components(links)
     links = links.unionByName(verified(placed(pairs.join(first, ["a", "b"], "left_anti"), groups).filter("in_a <> in_b").select("a", "b")))
     groups = components(links)
-    # Where a band still holds several components, all are compared with the head of the first, which large groups
-    # tend to lie close to. Any other link between them needs shared differences from that head.
+    # Bands that still hold several components form families, named by the first of these. All members are compared with
+    # the one nearest to the family's centre; any other link between them needs shared differences from the centre.
     inside = placed(shared.select("band", F.col("node").alias("a"), F.col("hub").alias("b")), groups)
-    heads = inside.groupBy("band").agg(F.min("in_a").alias("head"), F.max("in_a").alias("high")).filter("head < high")
-    still_open = stored(inside.join(heads, "band").filter("a <> head").select("a", F.col("head").alias("b")).distinct(), "open")
-    links = links.unionByName(verified(placed(still_open, groups).filter("in_a <> in_b").select("a", "b")))
+    families = inside.groupBy("band").agg(F.min("in_a").alias("family"), F.max("in_a").alias("high")).filter("family < high")
+    still_open = stored(inside.join(families, "band").select("family", F.col("a").alias("node")).distinct(), "open")
+    apart = stored(differences(still_open.join(full, "node"), percent), "apart")
+    nearest = apart.groupBy("family").agg(F.min(F.struct("excess", "node")).alias("nearest")).select(
+        "family", F.col("nearest.excess").alias("least"), F.col("nearest.node").alias("b"))
+    apart = apart.withColumnRenamed("node", "a").join(nearest, "family")
+    links = links.unionByName(verified(placed(apart.select("a", "b").distinct(), groups).filter("in_a <> in_b").select("a", "b")))
     groups = components(links)
-    still_open = placed(still_open, groups).select(
-        F.col("a").alias("node"), F.col("b").alias("hub"), F.col("in_a").alias("component"), F.expr("in_a = in_b").alias("with_hub"))
-    hubs = full.select(F.col("node").alias("hub"), F.col("hashes").alias("hub_hashes"))
-    apart = stored(differences(still_open.join(full, "node").join(hubs, "hub"), percent), "differences")
-    rest = sharing_differences(apart, percent)
+    rest = sharing_differences(placed(apart, groups).withColumn("inner", F.expr("in_a = in_b")).withColumnsRenamed({"a": "node", "in_a": "component"}), percent)
     more = verified(rest)
     if not more.isEmpty():
         groups = components(links.unionByName(more))
