@@ -49,8 +49,11 @@ def backfill_messages(click_log: DataFrame, start: int, batch_size: int = 750,
     if pause_s < 1:
         raise ValueError("pause_s must be at least 1")
     columns = [c for c in click_log.columns if c != "ts"]
+    # As many tasks sort the log as read it, so that none of them grows with it.
+    tasks = max(click_log.rdd.getNumPartitions(),
+                int(click_log.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     placed = with_positions(click_log.select(*columns), [F.col(c).asc() for c in order],
-                            name="position")
+                            name="position", partitions=tasks)
     stamped = placed.withColumn("ts", stamp_seconds("position", start, batch_size, pause_s))
     return stamped.select("position", "ts", encode_message(columns).alias("value"))
 

@@ -175,3 +175,11 @@ def test_spread_only_repartitions_narrow_inputs(spark, scratch):
     spread_out = tables.spread(narrow)
     assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread_out.count() == 1000
+
+
+def test_backfill_sorts_a_large_log_in_as_many_tasks_as_read_it(spark):
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    log = spark.range(0, 1000, 1, shuffled + 9).select(F.col("id").cast("string").alias("event_id"), F.lit("s").alias("session_id"))
+    messages = backfill_messages(log, 0)
+    assert messages.rdd.getNumPartitions() == shuffled + 9
+    assert sorted(r.position for r in messages.collect()) == list(range(1000))
